@@ -24,3 +24,8 @@ def check_limit(limit: int, low: int, high: int) -> int:
     if not isinstance(limit, int) or isinstance(limit, bool) or not low <= limit <= high:
         raise ValueError(f"limit must be an integer from {low} to {high}, got {limit!r}")
     return limit
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark a dimension table for broadcast only after checking its size; larger tables join by shuffle."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

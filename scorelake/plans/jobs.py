@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.operators import discovery as D
 from scorelake.operators import instances as I
+from scorelake.operators import normalize as N
+from scorelake.operators import registry as G
 from scorelake.operators import reports
 from scorelake.operators import runs as R
+from scorelake.operators import usage as U
 from scorelake.plans.landing import Landing
 
 
@@ -156,3 +160,168 @@ def unvalidated_instance_examples_job(spark: SparkSession, folder: str) -> DataF
 
 def aggregate_metric_examples_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.aggregate_metric_examples(Landing(spark, folder).metrics)
+
+
+# Discovery and usage.
+
+
+def list_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return D.list_sources(t.runs, t.metrics)
+
+
+def list_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    return D.list_models(Landing(spark, folder).runs)
+
+
+def list_evaluations_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return D.list_evaluations(t.metrics, t.runs)
+
+
+def busiest_model(runs: DataFrame) -> str | None:
+    """The model with the most runs (ties by id): the default subject of single-model reports."""
+    row = runs.groupBy("model_id").count().orderBy(F.desc("count"), "model_id").select("model_id").first()
+    return row[0] if row else None
+
+
+def model_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage of the most-evaluated model."""
+    t = Landing(spark, folder)
+    return D.model_coverage(t.runs, t.metrics, busiest_model(t.runs))
+
+
+def multi_source_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    return D.multi_source_models(Landing(spark, folder).runs)
+
+
+def run_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return D.run_timestamps(Landing(spark, folder).runs)
+
+
+def instance_usage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return D.instance_usage(Landing(spark, folder).instances)
+
+
+def approx_models_per_source_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return D.approx_models_per_source(t.runs, t.instances)
+
+
+def model_efficiency_job(spark: SparkSession, folder: str) -> DataFrame:
+    return U.model_efficiency(Landing(spark, folder).instances)
+
+
+def latency_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return U.latency_quantiles(Landing(spark, folder).instances)
+
+
+# Registry, normalization and comparisons.
+
+
+def canonical(t: Landing) -> DataFrame:
+    return G.canonical_metrics(t.metrics, t.runs, t.metric_registry)
+
+
+def canonical_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    return G.canonical_metrics_view(canonical(Landing(spark, folder)))
+
+
+def canonical_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return G.canonical_models(t.runs, t.model_aliases).select("evaluation_id", "model_id", "canonical_model_id", "aliased")
+
+
+def percentile_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return N.percentile_scores(N.model_values(canonical(t))).drop("lower_is_better")
+
+
+def zscore_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return N.zscore_scores(N.model_values(canonical(t)))
+
+
+def score_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return N.score_outliers(N.model_values(canonical(t)))
+
+
+def verified_identities(cm: DataFrame) -> list[str]:
+    """Identities whose every row has verified registry bounds (a short list, bounded by the registry)."""
+    ok = F.col("registry_min_score").isNotNull() & F.col("registry_max_score").isNotNull() & (
+        F.col("registry_max_score") > F.col("registry_min_score")
+    )
+    ident = cm.withColumn("identity", N.identity_of(cm)).groupBy("identity").agg(F.bool_and(ok).alias("ok"))
+    return sorted(r[0] for r in ident.filter("ok").select("identity").collect())
+
+
+def minmax_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Min-max scaling over every identity that has verified bounds for all of its rows."""
+    t = Landing(spark, folder)
+    cm = canonical(t)
+    return N.minmax_scores(cm, verified_identities(cm))
+
+
+def oriented_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    return N.oriented_scores(Landing(spark, folder).metrics)
+
+
+def model_map(t: Landing) -> DataFrame:
+    """Raw model id to canonical model id, from the alias table."""
+    return t.model_aliases.select(F.col("alias").alias("model_id"), "canonical_model_id")
+
+
+def busiest_canonical_name(cm: DataFrame) -> str | None:
+    """The canonical evaluation reported by the most sources (ties by name)."""
+    row = (
+        cm.filter(F.col("canonical_name").isNotNull())
+        .groupBy("canonical_name")
+        .agg(F.count_distinct("source").alias("n"), F.count("*").alias("rows"))
+        .orderBy(F.desc("n"), F.desc("rows"), "canonical_name")
+        .first()
+    )
+    return row[0] if row else None
+
+
+def ranking_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    cm = canonical(t)
+    return N.ranking_comparison(cm, model_map(t), t.metric_registry, busiest_canonical_name(cm))
+
+
+def rank_flips_job(spark: SparkSession, folder: str, top_n: int = 100) -> DataFrame:
+    """Flips between the two sources that rank the most shared models on the busiest canonical evaluation."""
+    t = Landing(spark, folder)
+    cm = canonical(t)
+    ranks = N.ranking_comparison(cm, model_map(t), t.metric_registry, busiest_canonical_name(cm))
+    top = ranks.groupBy("source").count().orderBy(F.desc("count"), "source").limit(2).collect()
+    if len(top) < 2:
+        return N.rank_flips(ranks, "", "", top_n)
+    return N.rank_flips(ranks, top[0][0], top[1][0], top_n)
+
+
+def model_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return N.model_correlations(N.percentile_scores(N.model_values(canonical(t))))
+
+
+def score_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return N.score_history(canonical(t), t.runs)
+
+
+def name_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return N.name_collisions(Landing(spark, folder).metrics, "source")
+
+
+def model_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    pct = N.percentile_scores(N.model_values(canonical(t)))
+    runs_c = G.canonical_models(t.runs, t.model_aliases)
+    return U.model_scorecard(runs_c, pct, model_map(t), t.instances)
+
+
+def aggregate_instance_consistency_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return U.aggregate_instance_consistency(canonical(t), t.instances)
