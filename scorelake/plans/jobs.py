@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.operators import boards as BO
 from scorelake.operators import discovery as D
 from scorelake.operators import instances as I
 from scorelake.operators import normalize as N
@@ -16,6 +17,7 @@ from scorelake.operators import registry as G
 from scorelake.operators import reports
 from scorelake.operators import runs as R
 from scorelake.operators import usage as U
+from scorelake.plans.boards import BoardRun
 from scorelake.plans.landing import Landing
 
 
@@ -325,3 +327,62 @@ def model_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
 def aggregate_instance_consistency_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing(spark, folder)
     return U.aggregate_instance_consistency(canonical(t), t.instances)
+
+
+# Leaderboards.
+
+
+def board_cells_job(spark: SparkSession, folder: str) -> DataFrame:
+    b = BoardRun(Landing(spark, folder))
+    return BO.board_cells(b.inputs)
+
+
+def board_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    b = BoardRun(Landing(spark, folder))
+    return b.models.select("file_id", "row_idx", "model_id", "developer", "model_name")
+
+
+def wide_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    b = BoardRun(Landing(spark, folder))
+    return BO.wide_board_scores(b.inputs, b.cells, b.models).drop("position")
+
+
+def percent_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    b = BoardRun(Landing(spark, folder))
+    return BO.percent_board_scores(b.inputs, b.cells, b.models).drop("position")
+
+
+def task_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    return BO.task_board_scores(BoardRun(Landing(spark, folder)).inputs)
+
+
+def map_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    b = BoardRun(Landing(spark, folder))
+    return BO.map_board_scores(b.inputs, b.models)
+
+
+def summary_file_selection_job(spark: SparkSession, folder: str) -> DataFrame:
+    return BO.summary_file_selection(BoardRun(Landing(spark, folder)).inputs)
+
+
+def summary_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    b = BoardRun(Landing(spark, folder))
+    return BO.summary_board_scores(b.inputs, BO.summary_file_selection(b.inputs))
+
+
+def ingest_boards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert every snapshot; the records are written as JSON lines next to the run's other outputs."""
+    t = Landing(spark, folder)
+    b = BoardRun(t)
+    b.records.select("line").write.text(f"{t.work_dir}/board_records_jsonl")
+    return b.records.select("evaluation_id", "source_key", "file_id", "model_id", "result_count")
+
+
+def board_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    return BoardRun(Landing(spark, folder)).sample()
+
+
+def board_sample_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    b = BoardRun(t)
+    return BO.board_sample_report(t.board_sources, b.status, b.records, b.sample())
