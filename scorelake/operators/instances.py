@@ -136,17 +136,9 @@ def kept_rows(linked: DataFrame) -> DataFrame:
     return linked.filter(F.col("required_ok")).drop("required_ok")
 
 
-def last_wins_with_removals(rows: DataFrame) -> DataFrame:
-    """Apply rows in arrival order to a table keyed by KEY.
-
-    The last row per key wins. A repaired row also removes a row stored under its original run id with
-    the same sample id, result key and name key, when that stored row arrived before it. Both steps are
-    aggregates that combine map-side, so a heavily repeated key never gathers in one task.
-    """
-    order = arrival()
-    win = rows.groupBy(*KEY).agg(F.max(order).alias("_w"))
-    stored = rows.join(win.select(F.col("_w.line_id").alias("line_id")), "line_id", "left_semi")
-    markers = (
+def removal_markers(rows: DataFrame) -> DataFrame:
+    """Per target (original run id, sample id, result key, name key): the latest repaired row naming it."""
+    return (
         rows.filter(
             (F.col("evaluation_id_validation_status") == REPAIRED)
             & F.col("original_evaluation_id").isNotNull()
@@ -158,8 +150,12 @@ def last_wins_with_removals(rows: DataFrame) -> DataFrame:
             F.col("result_join_id").alias("_d_rjid"),
             F.col("name_join_id").alias("_d_name"),
         )
-        .agg(F.max(order).alias("_d_at"))
+        .agg(F.max(arrival()).alias("_d_at"))
     )
+
+
+def apply_removals(stored: DataFrame, markers: DataFrame) -> DataFrame:
+    """Drop stored rows that a later repaired row names as its copy under the wrong run id."""
     cond = (
         (F.col("evaluation_id") == F.col("_d_eid"))
         & (F.col("sample_id") == F.col("_d_sid"))
@@ -170,6 +166,18 @@ def last_wins_with_removals(rows: DataFrame) -> DataFrame:
     return stored.join(markers, cond, "left_anti")
 
 
+def last_wins_with_removals(rows: DataFrame) -> DataFrame:
+    """Apply rows in arrival order to a table keyed by KEY.
+
+    The last row per key wins. A repaired row also removes a row stored under its original run id with
+    the same sample id, result key and name key, when that stored row arrived before it. Both steps are
+    aggregates that combine map-side, so a heavily repeated key never gathers in one task.
+    """
+    win = rows.groupBy(*KEY).agg(F.max(arrival()).alias("_w"))
+    stored = rows.join(win.select(F.col("_w.line_id").alias("line_id")), "line_id", "left_semi")
+    return apply_removals(stored, removal_markers(rows))
+
+
 INSTANCE_COLUMNS = [
     "evaluation_id",
     "sample_id",
@@ -194,6 +202,8 @@ INSTANCE_COLUMNS = [
     "line_id",
     "batch",
     "landed_at",
+    "file_path",
+    "line_no",
 ]
 
 

@@ -255,3 +255,32 @@ def aggregate_metric_examples(metrics: DataFrame, limit: int = 50) -> DataFrame:
         .limit(limit)
         .select("evaluation_id", "metric_index", "evaluation_name", "metric_id", "metric_name", "metric_kind")
     )
+
+
+def landing_quality_by_batch(parsed_runs: DataFrame, parsed_samples: DataFrame, linked: DataFrame) -> DataFrame:
+    """Per landing batch: run lines received and rejected, and how the batch's samples linked (before de-duplication)."""
+    st = F.col("evaluation_id_validation_status")
+    ok = F.col("required_ok")
+    runs = parsed_runs.groupBy("batch").agg(
+        F.count("*").alias("run_lines_total"), F.count_if(F.col("reject_reason").isNotNull()).alias("run_lines_rejected")
+    )
+    lines = parsed_samples.groupBy("batch").agg(
+        F.count("*").alias("sample_lines_total"), F.count_if(F.col("line_reject").isNotNull()).alias("_bad_lines")
+    )
+    rows = linked.groupBy("batch").agg(
+        F.count_if(ok & (st == I.VALIDATED)).alias("sample_rows_validated"),
+        F.count_if(ok & st.isin(*I.FIXED_STATUSES)).alias("sample_rows_fixed"),
+        F.count_if(ok & st.isin(I.AMBIGUOUS_LINK, I.UNVALIDATED)).alias("sample_rows_untrusted"),
+        F.count_if(~ok).alias("_incomplete"),
+    )
+    counts = [
+        "run_lines_total", "run_lines_rejected", "sample_lines_total", "sample_rows_validated", "sample_rows_fixed",
+        "sample_rows_untrusted", "_bad_lines", "_incomplete",
+    ]
+    stacked = runs.unionByName(lines, allowMissingColumns=True).unionByName(rows, allowMissingColumns=True)
+    g = stacked.groupBy("batch").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    return g.select(
+        F.col("batch").cast("int").alias("batch"),
+        *counts[:6],
+        (F.col("_bad_lines") + F.col("_incomplete")).alias("sample_lines_rejected"),
+    )

@@ -15,6 +15,7 @@ from scorelake.operators import instances as I
 from scorelake.operators import normalize as N
 from scorelake.operators import registry as G
 from scorelake.operators import reports
+from scorelake.operators import store as S
 from scorelake.operators import runs as R
 from scorelake.operators import usage as U
 from scorelake.plans.boards import BoardRun
@@ -386,3 +387,106 @@ def board_sample_report_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing(spark, folder)
     b = BoardRun(t)
     return BO.board_sample_report(t.board_sources, b.status, b.records, b.sample())
+
+
+# Writing the serving tables.
+
+
+def ingest_aggregates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse, reject, keep the last record per run id, and commit the run and metric tables to a store."""
+    t = Landing(spark, folder)
+    store = S.TableStore(spark, f"{t.work_dir}/store")
+    winners = t.materialize(R.last_per_key(t.accepted_runs, ["evaluation_id"], R.arrival()), "winning_records")
+    store.commit(
+        {
+            "evaluation_runs": R.extract_runs(R.with_record(winners)),
+            "evaluation_metrics": R.explode_metrics(R.with_record(winners)),
+        }
+    )
+    runs, metrics = store.read("evaluation_runs"), store.read("evaluation_metrics")
+    return R.metric_counts(runs, metrics).select(
+        "evaluation_id", "model_id", "source_name", "retrieved_timestamp", "metric_rows"
+    )
+
+
+def ingest_instances_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Link, validate or repair, keep the last row per key, and commit the instance table to a store."""
+    t = Landing(spark, folder)
+    store = S.TableStore(spark, f"{t.work_dir}/store")
+    store.commit({"instance_evaluations": I.instance_table(t.linked_instances)})
+    return store.read("instance_evaluations").select(
+        "evaluation_id", "sample_id", "result_join_id", "ingest_source_path", "evaluation_id_validation_status"
+    )
+
+
+def batch_groups(df: DataFrame, commits: int) -> list[list[int]]:
+    """Distinct landing batches in ascending order, cut into at most `commits` consecutive groups."""
+    batches = sorted(r[0] for r in df.select("batch").distinct().collect() if r[0] is not None)
+    if not batches:
+        return []
+    size = -(-len(batches) // max(1, commits))
+    return [batches[i : i + size] for i in range(0, len(batches), size)]
+
+
+def upsert_runs_by_batch_job(spark: SparkSession, folder: str, commits: int = 4) -> DataFrame:
+    """Apply landing batches in ascending order to a versioned run and metric store.
+
+    Each commit applies the next consecutive batches (the update is order-insensitive, so grouping batches
+    gives the same tables as one commit per batch) and writes new run and metric tables before its
+    commit marker.
+    """
+    t = Landing(spark, folder)
+    store = S.TableStore(spark, f"{t.work_dir}/run_store")
+    acc = t.accepted_runs
+    for i, group in enumerate(batch_groups(acc, commits)):
+        merged = t.materialize(S.upsert_runs(store.read("winning_records"), acc.filter(F.col("batch").isin(group))), f"merge_{i}")
+        store.commit(
+            {
+                "winning_records": merged,
+                "evaluation_runs": R.extract_runs(R.with_record(merged)),
+                "evaluation_metrics": R.explode_metrics(R.with_record(merged)),
+            }
+        )
+    runs = store.read("evaluation_runs")
+    if runs is None:
+        return spark.createDataFrame([], "evaluation_id string, winning_batch int, metric_rows bigint")
+    return R.metric_counts(runs, store.read("evaluation_metrics")).select(
+        "evaluation_id", F.col("ingest_batch").alias("winning_batch"), "metric_rows"
+    )
+
+
+def upsert_instances_by_batch_job(spark: SparkSession, folder: str, commits: int = 4) -> DataFrame:
+    """Apply sample batches in ascending order to a versioned instance store (links use all runs)."""
+    t = Landing(spark, folder)
+    store = S.TableStore(spark, f"{t.work_dir}/instance_store")
+    rows = t.materialize(I.kept_rows(t.linked_instances), "kept_rows")
+    for group in batch_groups(rows, commits):
+        store.commit({"instance_evaluations": S.upsert_instances(store.read("instance_evaluations"), rows.filter(F.col("batch").isin(group)))})
+    table = store.read("instance_evaluations")
+    if table is None:
+        return spark.createDataFrame([], "evaluation_id string, sample_id string, result_join_id string, winning_batch int")
+    return table.select(*I.KEY, F.col("batch").alias("winning_batch"))
+
+
+def relink_instances_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Relink samples stored before their run landed, and commit the rewritten instance table."""
+    t = Landing(spark, folder)
+    intervals = S.run_claim_intervals(t.accepted_runs)
+    links_then = S.as_of_links(t.sample_lines, intervals)
+    linked_then = I.link_instances(t.instance_records.join(links_then.select("batch", "file_path").distinct(), ["batch", "file_path"]), links_then)
+    stored = t.materialize(I.instance_table(linked_then), "instances_as_landed")
+    relinked = t.materialize(S.relink(stored, t.links), "relinked")
+    store = S.TableStore(spark, f"{t.work_dir}/store")
+    store.commit({"instance_evaluations": S.apply_relink(stored, relinked)})
+    return relinked.select(
+        "old_evaluation_id",
+        "sample_id",
+        "result_join_id",
+        F.col("evaluation_id").alias("new_evaluation_id"),
+        F.col("evaluation_id_validation_status").alias("new_status"),
+    )
+
+
+def landing_quality_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return reports.landing_quality_by_batch(t.parsed_runs, t.parsed_samples, t.linked_instances)
