@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.operators import boards as BO
+from scorelake.operators import dedupe as DD
 from scorelake.operators import discovery as D
 from scorelake.operators import instances as I
 from scorelake.operators import normalize as N
@@ -490,3 +491,24 @@ def relink_instances_job(spark: SparkSession, folder: str) -> DataFrame:
 def landing_quality_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing(spark, folder)
     return reports.landing_quality_by_batch(t.parsed_runs, t.parsed_samples, t.linked_instances)
+
+
+# Content identity.
+
+
+def dedupe_runs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return DD.dedupe_runs(Landing(spark, folder).winning_runs)
+
+
+def quarantine_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine conflicting records and write them aside (as their raw lines) in the run's work folder."""
+    t = Landing(spark, folder)
+    conflicts = t.materialize(DD.quarantine_conflicts(t.accepted_runs), "quarantine_index")
+    t.accepted_runs.join(conflicts.select("line_id"), "line_id", "left_semi").select("line").write.text(
+        f"{t.work_dir}/quarantined_lines"
+    )
+    return conflicts
+
+
+def conform_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    return DD.conform_records(Landing(spark, folder).accepted_runs)
