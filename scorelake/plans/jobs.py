@@ -20,6 +20,7 @@ from scorelake.operators import store as S
 from scorelake.operators import runs as R
 from scorelake.operators import usage as U
 from scorelake.plans.boards import BoardRun
+from scorelake.sources import export as X
 from scorelake.plans.landing import Landing
 
 
@@ -512,3 +513,28 @@ def quarantine_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_records_job(spark: SparkSession, folder: str) -> DataFrame:
     return DD.conform_records(Landing(spark, folder).accepted_runs)
+
+
+# Export and verification.
+
+
+def write_aggregate_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return X.write_aggregate_lines(t.runs, f"{t.work_dir}/aggregate_lines")
+
+
+def export_datastore_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    out = t.materialize(X.export_datastore(t.runs, t.instances, f"{t.work_dir}/datastore"), "export_index")
+    return out.select("evaluation_id", "benchmark", "developer", "model", "sample_rows", "checksum")
+
+
+def export_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    out = t.materialize(X.export_datastore(t.runs, t.instances, f"{t.work_dir}/datastore"), "export_index")
+    return X.export_report(out)
+
+
+def verify_sample_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return X.verify_sample_files(t.runs, X.sample_file_digests(t.sample_lines))
