@@ -42,3 +42,16 @@ class BoardRun:
 
     def sample(self, target_rows: int = 200, min_per_source: int = 10, seed: int = 42) -> DataFrame:
         return B.board_sample(self.records, self.t.board_sources, target_rows, min_per_source, seed)
+
+    def as_landed_lines(self) -> DataFrame:
+        """The converted records as landed run lines, so they can go through the same run ingest."""
+        from pyspark.sql import functions as F
+
+        return self.records.select(
+            (F.col("file_id") * F.lit(1_000_000) + F.col("row_idx")).alias("line_id"),
+            F.concat(F.lit("boards/"), F.col("source_key")).alias("file_path"),
+            (F.col("row_idx") + 1).alias("line_no"),
+            F.lit(0).alias("batch"),
+            F.current_timestamp().alias("landed_at"),
+            "line",
+        )

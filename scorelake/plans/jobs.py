@@ -21,6 +21,7 @@ from scorelake.operators import runs as R
 from scorelake.operators import usage as U
 from scorelake.plans.boards import BoardRun
 from scorelake.sources import export as X
+from scorelake.streaming import ingest as ST
 from scorelake.plans.landing import Landing
 
 
@@ -538,3 +539,33 @@ def export_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def verify_sample_files_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing(spark, folder)
     return X.verify_sample_files(t.runs, X.sample_file_digests(t.sample_lines))
+
+
+def cross_source_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaderboard on the canonical evaluation reported by the most sources, over runs and converted boards."""
+    t = Landing(spark, folder)
+    b = BoardRun(t)
+    board_records = R.winning_records(R.accepted_records(R.parse_run_lines(b.as_landed_lines())))
+    board_runs = R.extract_runs(board_records)
+    board_metrics = R.explode_metrics(board_records)
+    cm_runs = canonical(t)
+    cm_boards = G.canonical_metrics(board_metrics, board_runs, t.metric_registry)
+    cm = cm_runs.unionByName(cm_boards)
+    name = busiest_canonical_name(cm)
+    return N.cross_source_leaderboard(cm, model_map(t), N.registry_direction(t.metric_registry, name), name)
+
+
+def stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both landed tables through the continuous ingest until everything landed is processed."""
+    t = Landing(spark, folder)
+    q = ST.start_stream_ingest(
+        spark,
+        (folder, "run_lines.parquet"),
+        (folder, "sample_lines.parquet"),
+        f"{t.work_dir}/stream_store",
+        f"{t.work_dir}/stream_checkpoint",
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(f"stream ingest failed: {q.exception()}")
+    return ST.run_winners(f"{t.work_dir}/stream_store", spark)
