@@ -26,15 +26,15 @@ class BoardRun:
 
     @cached_property
     def models(self) -> DataFrame:
-        return B.board_models(self.inputs, self.cells)
+        return self.t.materialize(B.board_models(self.inputs, self.cells), "board_models")
 
     @cached_property
     def status(self) -> DataFrame:
-        return B.source_status(self.inputs, self.t.board_sources, self.cells)
+        return self.t.materialize(B.source_status(self.inputs, self.t.board_sources, self.cells), "board_status")
 
     @cached_property
     def scores(self) -> DataFrame:
-        return B.all_scores(self.inputs, self.cells, self.models)
+        return self.t.materialize(B.all_scores(self.inputs, self.cells, self.models), "board_scores")
 
     @cached_property
     def records(self) -> DataFrame:

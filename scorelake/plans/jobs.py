@@ -27,21 +27,21 @@ from scorelake.plans.landing import Landing
 
 def top_models_job(spark: SparkSession, folder: str) -> DataFrame:
     """Best models by mean score per model, source and metric (default filters and limit)."""
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return reports.top_models(t.metrics, t.runs)
 
 
 def metric_slice_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return reports.metric_slice(t.metrics, t.runs).drop("lower_is_better")
 
 
 def run_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Landing(spark, folder).run_rejects
+    return Landing.shared(spark, folder).run_rejects
 
 
 def evaluation_runs_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Landing(spark, folder).runs.select(
+    return Landing.shared(spark, folder).runs.select(
         "evaluation_id",
         "schema_version",
         "model_id",
@@ -56,7 +56,7 @@ def evaluation_runs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluation_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Landing(spark, folder).metrics.select(
+    return Landing.shared(spark, folder).metrics.select(
         "evaluation_id",
         "metric_index",
         "evaluation_name",
@@ -73,15 +73,15 @@ def evaluation_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aggregate_ingest_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.aggregate_ingest_report(Landing(spark, folder).parsed_runs)
+    return R.aggregate_ingest_report(Landing.shared(spark, folder).parsed_runs)
 
 
 def sample_file_links_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Landing(spark, folder).links
+    return Landing.shared(spark, folder).links
 
 
 def instance_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Landing(spark, folder).instance_records.select(
+    return Landing.shared(spark, folder).instance_records.select(
         "line_id",
         "file_path",
         "original_evaluation_id",
@@ -98,7 +98,7 @@ def instance_records_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def instance_evaluations_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Landing(spark, folder).instances.select(
+    return Landing.shared(spark, folder).instances.select(
         "evaluation_id",
         "sample_id",
         "result_join_id",
@@ -115,73 +115,73 @@ def instance_evaluations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def instance_ingest_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return I.instance_ingest_report(t.linked_instances, t.links)
 
 
 def table_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return reports.table_stats(t.runs, t.metrics, t.instances)
 
 
 def join_integrity_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return reports.join_integrity(t.runs, t.metrics, t.instances)
 
 
 def instances_by_result_id_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return reports.instances_by_result_id(t.instances, t.metrics)
 
 
 def instances_by_name_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return reports.instances_by_name(t.instances, t.metrics)
 
 
 def run_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return reports.run_coverage(t.runs, t.instances).select(
         "evaluation_id", "detailed_results_total_rows", "ingested_instance_rows", "repaired_instance_rows"
     )
 
 
 def orphan_runs_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return reports.orphan_runs(t.runs, t.instances)
 
 
 def identifier_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return reports.identifier_summary(t.metrics, t.instances)
 
 
 def repaired_instance_examples_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.repaired_instance_examples(Landing(spark, folder).instances)
+    return reports.repaired_instance_examples(Landing.shared(spark, folder).instances)
 
 
 def unvalidated_instance_examples_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.unvalidated_instance_examples(Landing(spark, folder).instances)
+    return reports.unvalidated_instance_examples(Landing.shared(spark, folder).instances)
 
 
 def aggregate_metric_examples_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.aggregate_metric_examples(Landing(spark, folder).metrics)
+    return reports.aggregate_metric_examples(Landing.shared(spark, folder).metrics)
 
 
 # Discovery and usage.
 
 
 def list_sources_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return D.list_sources(t.runs, t.metrics)
 
 
 def list_models_job(spark: SparkSession, folder: str) -> DataFrame:
-    return D.list_models(Landing(spark, folder).runs)
+    return D.list_models(Landing.shared(spark, folder).runs)
 
 
 def list_evaluations_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return D.list_evaluations(t.metrics, t.runs)
 
 
@@ -193,63 +193,63 @@ def busiest_model(runs: DataFrame) -> str | None:
 
 def model_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of the most-evaluated model."""
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return D.model_coverage(t.runs, t.metrics, busiest_model(t.runs))
 
 
 def multi_source_models_job(spark: SparkSession, folder: str) -> DataFrame:
-    return D.multi_source_models(Landing(spark, folder).runs)
+    return D.multi_source_models(Landing.shared(spark, folder).runs)
 
 
 def run_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
-    return D.run_timestamps(Landing(spark, folder).runs)
+    return D.run_timestamps(Landing.shared(spark, folder).runs)
 
 
 def instance_usage_job(spark: SparkSession, folder: str) -> DataFrame:
-    return D.instance_usage(Landing(spark, folder).instances)
+    return D.instance_usage(Landing.shared(spark, folder).instances)
 
 
 def approx_models_per_source_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return D.approx_models_per_source(t.runs, t.instances)
 
 
 def model_efficiency_job(spark: SparkSession, folder: str) -> DataFrame:
-    return U.model_efficiency(Landing(spark, folder).instances)
+    return U.model_efficiency(Landing.shared(spark, folder).instances)
 
 
 def latency_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return U.latency_quantiles(Landing(spark, folder).instances)
+    return U.latency_quantiles(Landing.shared(spark, folder).instances)
 
 
 # Registry, normalization and comparisons.
 
 
 def canonical(t: Landing) -> DataFrame:
-    return G.canonical_metrics(t.metrics, t.runs, t.metric_registry)
+    return t.canonical
 
 
 def canonical_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
-    return G.canonical_metrics_view(canonical(Landing(spark, folder)))
+    return G.canonical_metrics_view(canonical(Landing.shared(spark, folder)))
 
 
 def canonical_models_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return G.canonical_models(t.runs, t.model_aliases).select("evaluation_id", "model_id", "canonical_model_id", "aliased")
 
 
 def percentile_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return N.percentile_scores(N.model_values(canonical(t))).drop("lower_is_better")
 
 
 def zscore_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return N.zscore_scores(N.model_values(canonical(t)))
 
 
 def score_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return N.score_outliers(N.model_values(canonical(t)))
 
 
@@ -264,13 +264,13 @@ def verified_identities(cm: DataFrame) -> list[str]:
 
 def minmax_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Min-max scaling over every identity that has verified bounds for all of its rows."""
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     cm = canonical(t)
     return N.minmax_scores(cm, verified_identities(cm))
 
 
 def oriented_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    return N.oriented_scores(Landing(spark, folder).metrics)
+    return N.oriented_scores(Landing.shared(spark, folder).metrics)
 
 
 def model_map(t: Landing) -> DataFrame:
@@ -291,14 +291,14 @@ def busiest_canonical_name(cm: DataFrame) -> str | None:
 
 
 def ranking_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     cm = canonical(t)
     return N.ranking_comparison(cm, model_map(t), t.metric_registry, busiest_canonical_name(cm))
 
 
 def rank_flips_job(spark: SparkSession, folder: str, top_n: int = 100) -> DataFrame:
     """Flips between the two sources that rank the most shared models on the busiest canonical evaluation."""
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     cm = canonical(t)
     ranks = N.ranking_comparison(cm, model_map(t), t.metric_registry, busiest_canonical_name(cm))
     top = ranks.groupBy("source").count().orderBy(F.desc("count"), "source").limit(2).collect()
@@ -308,28 +308,28 @@ def rank_flips_job(spark: SparkSession, folder: str, top_n: int = 100) -> DataFr
 
 
 def model_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return N.model_correlations(N.percentile_scores(N.model_values(canonical(t))))
 
 
 def score_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return N.score_history(canonical(t), t.runs)
 
 
 def name_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return N.name_collisions(Landing(spark, folder).metrics, "source")
+    return N.name_collisions(Landing.shared(spark, folder).metrics, "source")
 
 
 def model_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     pct = N.percentile_scores(N.model_values(canonical(t)))
     runs_c = G.canonical_models(t.runs, t.model_aliases)
     return U.model_scorecard(runs_c, pct, model_map(t), t.instances)
 
 
 def aggregate_instance_consistency_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return U.aggregate_instance_consistency(canonical(t), t.instances)
 
 
@@ -337,40 +337,40 @@ def aggregate_instance_consistency_job(spark: SparkSession, folder: str) -> Data
 
 
 def board_cells_job(spark: SparkSession, folder: str) -> DataFrame:
-    b = BoardRun(Landing(spark, folder))
+    b = Landing.shared(spark, folder).boards
     return BO.board_cells(b.inputs)
 
 
 def board_models_job(spark: SparkSession, folder: str) -> DataFrame:
-    b = BoardRun(Landing(spark, folder))
+    b = Landing.shared(spark, folder).boards
     return b.models.select("file_id", "row_idx", "model_id", "developer", "model_name")
 
 
 def wide_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    b = BoardRun(Landing(spark, folder))
+    b = Landing.shared(spark, folder).boards
     return BO.wide_board_scores(b.inputs, b.cells, b.models).drop("position")
 
 
 def percent_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    b = BoardRun(Landing(spark, folder))
+    b = Landing.shared(spark, folder).boards
     return BO.percent_board_scores(b.inputs, b.cells, b.models).drop("position")
 
 
 def task_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    return BO.task_board_scores(BoardRun(Landing(spark, folder)).inputs)
+    return BO.task_board_scores(Landing.shared(spark, folder).boards.inputs)
 
 
 def map_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    b = BoardRun(Landing(spark, folder))
+    b = Landing.shared(spark, folder).boards
     return BO.map_board_scores(b.inputs, b.models)
 
 
 def summary_file_selection_job(spark: SparkSession, folder: str) -> DataFrame:
-    return BO.summary_file_selection(BoardRun(Landing(spark, folder)).inputs)
+    return BO.summary_file_selection(Landing.shared(spark, folder).boards.inputs)
 
 
 def summary_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    b = BoardRun(Landing(spark, folder))
+    b = Landing.shared(spark, folder).boards
     return BO.summary_board_scores(b.inputs, BO.summary_file_selection(b.inputs))
 
 
@@ -383,12 +383,12 @@ def ingest_boards_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def board_sample_job(spark: SparkSession, folder: str) -> DataFrame:
-    return BoardRun(Landing(spark, folder)).sample()
+    return Landing.shared(spark, folder).boards.sample()
 
 
 def board_sample_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
-    b = BoardRun(t)
+    t = Landing.shared(spark, folder)
+    b = t.boards
     return BO.board_sample_report(t.board_sources, b.status, b.records, b.sample())
 
 
@@ -491,7 +491,7 @@ def relink_instances_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_quality_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return reports.landing_quality_by_batch(t.parsed_runs, t.parsed_samples, t.linked_instances)
 
 
@@ -499,7 +499,7 @@ def landing_quality_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_runs_job(spark: SparkSession, folder: str) -> DataFrame:
-    return DD.dedupe_runs(Landing(spark, folder).winning_runs)
+    return DD.dedupe_runs(Landing.shared(spark, folder).winning_runs)
 
 
 def quarantine_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,7 +513,7 @@ def quarantine_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    return DD.conform_records(Landing(spark, folder).accepted_runs)
+    return DD.conform_records(Landing.shared(spark, folder).accepted_runs)
 
 
 # Export and verification.
@@ -537,14 +537,14 @@ def export_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verify_sample_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Landing(spark, folder)
+    t = Landing.shared(spark, folder)
     return X.verify_sample_files(t.runs, X.sample_file_digests(t.sample_lines))
 
 
 def cross_source_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
     """Leaderboard on the canonical evaluation reported by the most sources, over runs and converted boards."""
-    t = Landing(spark, folder)
-    b = BoardRun(t)
+    t = Landing.shared(spark, folder)
+    b = t.boards
     board_records = R.winning_records(R.accepted_records(R.parse_run_lines(b.as_landed_lines())))
     board_runs = R.extract_runs(board_records)
     board_metrics = R.explode_metrics(board_records)

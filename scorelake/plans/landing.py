@@ -11,6 +11,7 @@ parse-derived columns would otherwise be pushed below the parse and repeat it on
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,41 @@ from scorelake.operators import runs as R
 from scorelake.session import fresh_dir, table_path
 
 
+_SHARED: dict[tuple, "Landing"] = {}
+_SHARED_LOCK = threading.Lock()
+
+
+def input_signature(spark: SparkSession, folder: str) -> tuple:
+    """Paths, sizes and modification times of the landed files (a listing; file contents are not read)."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "length", "modificationTime")
+    )
+    return tuple(sorted((r[0], r[1], str(r[2])) for r in files.collect()))
+
+
 class Landing:
     def __init__(self, spark: SparkSession, folder: str, work_dir: str | None = None):
         self.spark = spark
         self.folder = folder
         self._work_dir = work_dir
 
+    @classmethod
+    def shared(cls, spark: SparkSession, folder: str) -> "Landing":
+        """The serving tables of a landed folder, built once per session and input snapshot.
+
+        Read-only jobs share them, the way queries share tables built by one ingest; a new landing changes
+        the snapshot signature and so triggers a fresh build. Jobs that write build their own.
+        """
+        key = (spark.sparkContext.applicationId, folder, input_signature(spark, folder))
+        with _SHARED_LOCK:
+            if key not in _SHARED:
+                _SHARED[key] = cls(spark, folder)
+            return _SHARED[key]
+
     @cached_property
     def work_dir(self) -> str:
         return self._work_dir or fresh_dir(self.spark, "landing")
@@ -114,3 +144,17 @@ class Landing:
     @cached_property
     def board_sources(self) -> DataFrame:
         return self.table("board_sources")
+
+    @cached_property
+    def boards(self):
+        """One conversion of every landed leaderboard snapshot."""
+        from scorelake.plans.boards import BoardRun
+
+        return BoardRun(self)
+
+    @cached_property
+    def canonical(self) -> DataFrame:
+        """Metric rows with their source, model and registry match (written once)."""
+        from scorelake.operators import registry as G
+
+        return self.materialize(G.canonical_metrics(self.metrics, self.runs, self.metric_registry), "canonical_metrics")
