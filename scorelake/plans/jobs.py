@@ -20,6 +20,7 @@ from scorelake.operators import store as S
 from scorelake.operators import runs as R
 from scorelake.operators import usage as U
 from scorelake.plans.boards import BoardRun
+from scorelake.sources import datastore as DS
 from scorelake.sources import export as X
 from scorelake.streaming import ingest as ST
 from scorelake.plans.landing import Landing
@@ -536,6 +537,28 @@ def export_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return X.export_report(out)
 
 
+def datastore_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the stored runs and samples as a datastore tree, read the tree back, ingest it again and
+    compare the rebuilt tables with the originals run by run (the read-back sample files are also checked
+    against the checksum and row count stamped on each run file)."""
+    t = Landing(spark, folder)
+    root = f"{t.work_dir}/datastore"
+    t.materialize(X.export_datastore(t.runs, t.instances, root), "export_index")
+    run_lines, sample_lines = DS.read_datastore(spark, root)
+    back = Landing(
+        spark,
+        None,
+        work_dir=f"{t.work_dir}/read_back",
+        frames={
+            "run_lines": t.materialize(run_lines, "read_run_lines"),
+            "sample_lines": t.materialize(sample_lines, "read_sample_lines"),
+        },
+    )
+    digests = X.sample_file_digests(back.sample_lines).unionByName(DS.empty_file_digests(back.runs, root))
+    verified = X.verify_sample_files(back.runs, digests)
+    return DS.round_trip_report(t.runs, t.metrics, t.instances, back.runs, back.metrics, back.instances, verified)
+
+
 def verify_sample_files_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing.shared(spark, folder)
     return X.verify_sample_files(t.runs, X.sample_file_digests(t.sample_lines))

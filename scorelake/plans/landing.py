@@ -38,10 +38,15 @@ def input_signature(spark: SparkSession, folder: str) -> tuple:
 
 
 class Landing:
-    def __init__(self, spark: SparkSession, folder: str, work_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None, work_dir: str | None = None, frames: dict[str, DataFrame] | None = None
+    ):
+        """`frames` supplies inputs as DataFrames (for example lines read from a datastore tree) in place of
+        the landed tables of the same names in `folder`."""
         self.spark = spark
         self.folder = folder
         self._work_dir = work_dir
+        self._frames = frames or {}
 
     @classmethod
     def shared(cls, spark: SparkSession, folder: str) -> "Landing":
@@ -72,6 +77,8 @@ class Landing:
         return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
         return self.spark.read.parquet(table_path(self.folder, name))
 
     # Aggregate ingest.
