@@ -14,9 +14,20 @@ HERE = Path(__file__).parent
 STATEMENTS = {
     "run_rejects": "rejected_run_lines",
     "summary_file_selection": "selected_summary_files",
+    "evaluation_runs": "run_table",
+    "sample_file_links": "sample_file_claims",
 }
 
+# Statements that read another statement's result as a view: statement -> {view name: statement}.
+USES = {"sample_file_claims": {"evaluation_runs": "run_table"}}
+
 
 def statement(name: str) -> str:
-    """The SQL text of a statement file in this folder (without the .sql suffix)."""
-    return (HERE / f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL text of a statement file in this folder (without the .sql suffix), with the statements it
+    reads placed in front as named subqueries."""
+    body = (HERE / f"{name}.sql").read_text(encoding="utf-8")
+    uses = USES.get(name, {})
+    if not uses:
+        return body
+    views = ",\n".join(f"{view} AS (\n{statement(dep)}\n)" for view, dep in uses.items())
+    return f"WITH {views}\nSELECT * FROM (\n{body}\n)"
