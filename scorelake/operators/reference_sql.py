@@ -16,6 +16,7 @@ STATEMENTS = {
     "summary_file_selection": "selected_summary_files",
     "evaluation_runs": "run_table",
     "sample_file_links": "sample_file_claims",
+    "evaluation_metrics": "metric_table",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}.
