@@ -1,38 +1,8 @@
--- The metric table: one row per usable element of evaluation_results of each run kept in the run table
--- (an object with a non-blank trimmed name and a score that parses), with its 0-based position, join keys and
--- source reference. Accepting and keeping records follows the run table statement.
-WITH parsed AS (
-    SELECT line_id, file_path, line_no, landed_at, line,
-           regexp_matches(line, '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]*$') AS blank,
-           json_valid(line) AS valid
-    FROM run_lines
-),
-typed AS (
-    SELECT *,
-           CASE WHEN valid AND NOT blank THEN json_type(line) END AS top_type,
-           CASE WHEN valid AND NOT blank THEN json_type(line, '$.evaluation_id') END AS id_type,
-           CASE WHEN valid AND NOT blank THEN
-               regexp_replace(json_extract_string(line, '$.evaluation_id'),
-                              '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') END AS eid,
-           CASE WHEN valid AND NOT blank THEN json_type(line, '$.model_info') END AS info_type,
-           CASE WHEN valid AND NOT blank THEN json_type(line, '$.model_info.id') END AS model_type,
-           CASE WHEN valid AND NOT blank THEN
-               regexp_replace(json_extract_string(line, '$.model_info.id'),
-                              '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') END AS mid
-    FROM parsed
-),
-accepted AS (
-    SELECT * FROM typed
-    WHERE NOT blank AND valid AND top_type = 'OBJECT' AND id_type = 'VARCHAR' AND eid <> ''
-      AND info_type = 'OBJECT' AND model_type IS NOT NULL AND model_type <> 'NULL' AND mid <> ''
-),
-winners AS (
-    SELECT * FROM accepted
-    QUALIFY row_number() OVER (PARTITION BY eid ORDER BY landed_at DESC, file_path DESC, line_no DESC, line_id DESC) = 1
-),
-elements AS (
-    SELECT eid, unnest(range(0, CAST(json_array_length(line, '$.evaluation_results') AS BIGINT))) AS metric_index, line
-    FROM winners
+-- The metric table: one row per usable element of evaluation_results of each winning run record (an object
+-- with a non-blank trimmed name and a score that parses), with its 0-based position, join keys and source reference.
+WITH elements AS (
+    SELECT evaluation_id AS eid, unnest(range(0, CAST(json_array_length(line, '$.evaluation_results') AS BIGINT))) AS metric_index, line
+    FROM winning_run_records
     WHERE json_type(line, '$.evaluation_results') = 'ARRAY'
 ),
 results AS (

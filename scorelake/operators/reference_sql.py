@@ -17,10 +17,18 @@ STATEMENTS = {
     "evaluation_runs": "run_table",
     "sample_file_links": "sample_file_claims",
     "evaluation_metrics": "metric_table",
+    "list_sources": "source_counts",
+    "top_models": "best_models",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}.
-USES = {"sample_file_claims": {"evaluation_runs": "run_table"}}
+USES = {
+    "run_table": {"winning_run_records": "winning_run_records"},
+    "metric_table": {"winning_run_records": "winning_run_records"},
+    "sample_file_claims": {"evaluation_runs": "run_table"},
+    "source_counts": {"winning_run_records": "winning_run_records", "evaluation_metrics": "metric_table"},
+    "best_models": {"winning_run_records": "winning_run_records", "evaluation_metrics": "metric_table"},
+}
 
 
 def statement(name: str) -> str:

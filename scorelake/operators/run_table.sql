@@ -1,42 +1,12 @@
--- The run table: the last accepted record per trimmed run id in arrival order (landed_at, file_path, line_no),
--- flattened. Accepting a line follows the rejected-run-lines statement.
-WITH parsed AS (
-    SELECT line_id, file_path, line_no, landed_at, line,
-           regexp_matches(line, '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]*$') AS blank,
-           json_valid(line) AS valid
-    FROM run_lines
-),
-typed AS (
-    SELECT *,
-           CASE WHEN valid AND NOT blank THEN json_type(line) END AS top_type,
-           CASE WHEN valid AND NOT blank THEN json_type(line, '$.evaluation_id') END AS id_type,
-           CASE WHEN valid AND NOT blank THEN
-               regexp_replace(json_extract_string(line, '$.evaluation_id'),
-                              '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') END AS eid,
-           CASE WHEN valid AND NOT blank THEN json_type(line, '$.model_info') END AS info_type,
-           CASE WHEN valid AND NOT blank THEN json_type(line, '$.model_info.id') END AS model_type,
-           CASE WHEN valid AND NOT blank THEN
-               regexp_replace(json_extract_string(line, '$.model_info.id'),
-                              '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') END AS mid
-    FROM parsed
-),
-accepted AS (
-    SELECT * FROM typed
-    WHERE NOT blank AND valid AND top_type = 'OBJECT' AND id_type = 'VARCHAR' AND eid <> ''
-      AND info_type = 'OBJECT' AND model_type IS NOT NULL AND model_type <> 'NULL' AND mid <> ''
-),
-winners AS (
-    SELECT * FROM accepted
-    QUALIFY row_number() OVER (PARTITION BY eid ORDER BY landed_at DESC, file_path DESC, line_no DESC, line_id DESC) = 1
-),
-fields AS (
-    SELECT eid, mid, line,
+-- The run table: each winning run record flattened (file link key from the base name of the declared sample file).
+WITH fields AS (
+    SELECT evaluation_id AS eid, model_id AS mid, line,
            CASE WHEN json_type(line, '$.detailed_evaluation_results') = 'OBJECT' THEN
                nullif(regexp_replace(json_extract_string(line, '$.detailed_evaluation_results.file_path'),
                                      '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$', '', 'g'), '') END AS path,
            CASE WHEN json_type(line, '$.detailed_evaluation_results.total_rows') IN ('BIGINT', 'UBIGINT')
                 THEN TRY_CAST(json_extract(line, '$.detailed_evaluation_results.total_rows') AS INTEGER) END AS total_rows
-    FROM winners
+    FROM winning_run_records
 ),
 named AS (
     SELECT *,
