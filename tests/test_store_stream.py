@@ -1,5 +1,6 @@
 """Store updates, streaming ingest and export keep the same tables however the input is cut."""
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -8,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from scorelake.operators import instances as I
 from scorelake.operators import runs as R
 from scorelake.operators import store as S
 from scorelake.plans.landing import Landing
@@ -95,3 +97,39 @@ def test_declared_checksums_verify(spark, tiny):
     rows = X.verify_sample_files(t.runs, X.sample_file_digests(t.sample_lines)).collect()
     found = [r for r in rows if r.file_found and r.checksum_ok is not None]
     assert found and sum(r.checksum_ok for r in found) >= len(found) // 2
+
+
+def test_links_as_of_each_sample_batch(spark):
+    # Made-up run records: run A first names f1, later lands twice at the same time naming f2 then f3
+    # (f3 arrives last by line number, so it wins); run B names f1 only after the first sample batch.
+    def rec(eid, path):
+        return '{"evaluation_id": "%s", "model_info": {"id": "m"}, "detailed_evaluation_results": {"file_path": "%s"}}' % (eid, path)
+
+    t = [dt.datetime(2025, 1, d) for d in range(1, 6)]
+    accepted = spark.createDataFrame(
+        [
+            ("A", t[0], "runs/1.jsonl", 1, 1, rec("A", "s/f1.jsonl")),
+            ("A", t[2], "runs/3.jsonl", 1, 2, rec("A", "s/f2.jsonl")),
+            ("A", t[2], "runs/3.jsonl", 2, 3, rec("A", "s/f3.jsonl")),
+            ("B", t[3], "runs/4.jsonl", 1, 4, rec("B", "s/f1.jsonl")),
+        ],
+        "evaluation_id string, landed_at timestamp, file_path string, line_no int, line_id bigint, line string",
+    )
+    intervals = S.run_claim_intervals(accepted)
+    got = {(r.evaluation_id, r.valid_from): (r.file_key, r.valid_until) for r in intervals.collect()}
+    assert got == {
+        ("A", t[0]): ("name:f1.jsonl", t[2]),
+        ("A", t[2]): ("name:f3.jsonl", None),
+        ("B", t[3]): ("name:f1.jsonl", None),
+    }
+    samples = spark.createDataFrame(
+        [(1, "x/f1.jsonl", t[1]), (2, "x/f1.jsonl", t[4]), (2, "x/f3.jsonl", t[4]), (2, "x/f2.jsonl", t[4])],
+        "batch int, file_path string, landed_at timestamp",
+    )
+    links = {(r.batch, r.file_path): (r.file_link_lookup_status, r.expected_evaluation_id) for r in S.as_of_links(samples, intervals).collect()}
+    assert links == {
+        (1, "x/f1.jsonl"): (I.MATCHED, "A"),
+        (2, "x/f1.jsonl"): (I.MATCHED, "B"),
+        (2, "x/f3.jsonl"): (I.MATCHED, "A"),
+        (2, "x/f2.jsonl"): (I.NO_MATCH, None),
+    }
