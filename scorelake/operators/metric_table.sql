@@ -1,61 +1,4 @@
--- The metric table: one row per usable element of evaluation_results of each winning run record (an object
--- with a non-blank trimmed name and a score that parses), with its 0-based position, join keys and source reference.
-WITH elements AS (
-    SELECT evaluation_id AS eid, unnest(range(0, CAST(json_array_length(line, '$.evaluation_results') AS BIGINT))) AS metric_index, line
-    FROM winning_run_records
-    WHERE json_type(line, '$.evaluation_results') = 'ARRAY'
-),
-results AS (
-    SELECT eid, metric_index, json_extract(line, '$.evaluation_results[' || metric_index || ']') AS r
-    FROM elements
-),
-scored AS (
-    SELECT eid, metric_index, r,
-           regexp_replace(json_extract_string(r, '$.evaluation_name'), '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') AS name,
-           json_type(r, '$.score_details.score') AS score_type,
-           trim(json_extract_string(r, '$.score_details.score')) AS score_text
-    FROM results
-    WHERE json_type(r) = 'OBJECT'
-),
-valued AS (
-    SELECT *,
-           CASE
-               WHEN score_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(r, '$.score_details.score') AS DOUBLE)
-               WHEN score_type = 'BOOLEAN' THEN CASE WHEN json_extract_string(r, '$.score_details.score') = 'true' THEN 1.0 ELSE 0.0 END
-               WHEN score_type = 'VARCHAR' AND regexp_matches(score_text, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
-                   THEN TRY_CAST(score_text AS DOUBLE)
-               WHEN score_type = 'VARCHAR' AND regexp_matches(score_text, '(?i)^[+-]?(nan|inf|infinity)$') THEN
-                   CASE WHEN lower(score_text) LIKE '%nan' THEN CAST('nan' AS DOUBLE)
-                        WHEN score_text LIKE '-%' THEN CAST('-inf' AS DOUBLE)
-                        ELSE CAST('inf' AS DOUBLE) END
-           END AS score,
-           json_extract_string(r, '$.evaluation_result_id') AS rid,
-           json_extract(r, '$.source_data') AS sd
-    FROM scored
-    WHERE name IS NOT NULL AND name <> ''
-),
-keyed AS (
-    SELECT *, 'name:' || regexp_replace(lower(name), '[\s\x0b\x1c-\x1f\x{85}\p{Z}]+', ' ', 'g') AS name_key FROM valued WHERE score IS NOT NULL
-)
-SELECT eid AS evaluation_id,
-       CAST(metric_index AS INTEGER) AS metric_index,
-       name AS evaluation_name,
-       rid AS evaluation_result_id,
-       name_key AS name_join_id,
-       CASE WHEN rid IS NOT NULL AND rid <> '' THEN rid ELSE name_key END AS result_join_id,
-       CASE WHEN rid IS NOT NULL AND rid <> '' THEN 'evaluation_result_id' ELSE 'evaluation_name_fallback' END AS join_key_source,
-       json_extract_string(r, '$.metric_config.metric_name') AS metric_name,
-       json_extract_string(r, '$.metric_config.metric_kind') AS metric_kind,
-       TRY_CAST(json_extract_string(r, '$.metric_config.lower_is_better') AS BOOLEAN) AS lower_is_better,
-       score,
-       CASE
-           WHEN json_extract_string(sd, '$.source_type') = 'url' AND json_type(sd, '$.url') = 'ARRAY'
-               THEN array_to_string(list_transform(json_extract_string(sd, '$.url[*]'), lambda x: coalesce(x, 'None')), ', ')
-           WHEN json_extract_string(sd, '$.source_type') = 'hf_dataset' AND coalesce(json_extract_string(sd, '$.hf_repo'), '') <> ''
-                AND coalesce(json_extract_string(sd, '$.hf_split'), '') <> ''
-               THEN json_extract_string(sd, '$.hf_repo') || ':' || json_extract_string(sd, '$.hf_split')
-           WHEN json_extract_string(sd, '$.source_type') = 'hf_dataset' AND coalesce(json_extract_string(sd, '$.hf_repo'), '') <> ''
-               THEN json_extract_string(sd, '$.hf_repo')
-           ELSE json_extract_string(sd, '$.dataset_name')
-       END AS source_ref
-FROM keyed
+-- The metric table: the metric rows with the columns of the stored table.
+SELECT evaluation_id, metric_index, evaluation_name, evaluation_result_id, name_join_id, result_join_id,
+       join_key_source, metric_name, metric_kind, lower_is_better, score, source_ref
+FROM metric_rows

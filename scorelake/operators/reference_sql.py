@@ -19,15 +19,29 @@ STATEMENTS = {
     "evaluation_metrics": "metric_table",
     "list_sources": "source_counts",
     "top_models": "best_models",
+    "list_evaluations": "evaluation_counts",
+    "list_models": "model_counts",
+    "canonical_models": "aliased_models",
+    "canonical_metrics": "registry_matches",
+    "percentile_scores": "model_percentiles",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}.
+WINNERS = {"winning_run_records": "winning_run_records"}
+WITH_METRIC_TABLE = {**WINNERS, "evaluation_metrics": "metric_table"}
+WITH_METRIC_ROWS = {**WINNERS, "metric_rows": "metric_rows"}
 USES = {
-    "run_table": {"winning_run_records": "winning_run_records"},
-    "metric_table": {"winning_run_records": "winning_run_records"},
+    "run_table": WINNERS,
+    "metric_rows": WINNERS,
+    "metric_table": WITH_METRIC_ROWS,
     "sample_file_claims": {"evaluation_runs": "run_table"},
-    "source_counts": {"winning_run_records": "winning_run_records", "evaluation_metrics": "metric_table"},
-    "best_models": {"winning_run_records": "winning_run_records", "evaluation_metrics": "metric_table"},
+    "source_counts": WITH_METRIC_TABLE,
+    "best_models": WITH_METRIC_TABLE,
+    "evaluation_counts": WITH_METRIC_TABLE,
+    "model_counts": WINNERS,
+    "aliased_models": WINNERS,
+    "registry_matches": WITH_METRIC_ROWS,
+    "model_percentiles": {**WITH_METRIC_ROWS, "registry_matches": "registry_matches"},
 }
 
 

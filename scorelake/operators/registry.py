@@ -33,7 +33,8 @@ def canonical_metrics(metrics: DataFrame, runs: DataFrame, registry: DataFrame)
         .groupBy(F.col("metric_id").alias("_rid_metric"))
         .agg(F.min("registry_id").alias("_id_match"))
     )
-    m = m.join(F.broadcast(by_id), m["metric_id"] == by_id["_rid_metric"], "left").drop("_rid_metric")
+    by_id = broadcast_if_small(by_id)
+    m = m.join(by_id, m["metric_id"] == by_id["_rid_metric"], "left").drop("_rid_metric")
 
     names = reg.select(
         F.col("registry_id").alias("_name_match"),
