@@ -72,6 +72,47 @@ def _open(root: str):
     return fs.LocalFileSystem(), root.rstrip("/")
 
 
+def _attempt_suffix() -> str:
+    """A name suffix unique to this task attempt, for files written before they are moved into place."""
+    import uuid
+
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    return f".attempt-{ctx.taskAttemptId() if ctx else 'local'}-{uuid.uuid4().hex[:8]}"
+
+
+class _AtomicFile:
+    """An output stream that becomes visible under its final path only when closed without error.
+
+    A task attempt that dies mid-file leaves only its own temporary file; a retried or speculative attempt
+    writes its own copy, and the last completed move wins with a whole file.
+    """
+
+    def __init__(self, filesystem, path: str):
+        self.filesystem, self.path = filesystem, path
+        self.tmp = path + _attempt_suffix()
+        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        self.out = filesystem.open_output_stream(self.tmp)
+
+    def write(self, data: bytes) -> None:
+        self.out.write(data)
+
+    def close(self) -> None:
+        self.out.close()
+        self.filesystem.move(self.tmp, self.path)
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, exc_type, exc, tb):
+        if exc_type is None:
+            self.close()
+        else:
+            self.out.close()
+            self.filesystem.delete_file(self.tmp)
+
+
 def _stream_files(root: str, key: str, path_col: str, line_col: str):
     """mapInPandas body: write each file's lines (already grouped and sorted) and hash them as they go."""
 
@@ -85,18 +126,21 @@ def _stream_files(root: str, key: str, path_col: str, line_col: str):
                 out.close()
                 done.append((current, target, rows, digest.hexdigest()))
 
-        for pdf in batches:
-            for k, p, line in zip(pdf[key], pdf[path_col], pdf[line_col]):
-                if k != current:
-                    finish()
-                    current, target, rows, digest = k, p, 0, hashlib.sha256()
-                    full = f"{base}/{p}"
-                    filesystem.create_dir(full.rsplit("/", 1)[0], recursive=True)
-                    out = filesystem.open_output_stream(full)
-                data = (line + "\n").encode("utf-8")
-                out.write(data)
-                digest.update(data)
-                rows += 1
+        try:
+            for pdf in batches:
+                for k, p, line in zip(pdf[key], pdf[path_col], pdf[line_col]):
+                    if k != current:
+                        finish()
+                        current, target, rows, digest = k, p, 0, hashlib.sha256()
+                        out = _AtomicFile(filesystem, f"{base}/{p}")
+                    data = (line + "\n").encode("utf-8")
+                    out.write(data)
+                    digest.update(data)
+                    rows += 1
+        except BaseException:
+            if out is not None and not out.out.closed:
+                out.__exit__(Exception, None, None)
+            raise
         finish()
         yield pd.DataFrame(done, columns=[key, "path", "rows", "checksum"])
 
@@ -127,12 +171,10 @@ def _write_runs(root: str):
         filesystem, base = _open(root)
         for pdf in batches:
             for p, doc, sp, n in zip(pdf["run_path"], pdf["run_json"], pdf["samples_path"], pdf["sample_rows"]):
-                full = f"{base}/{p}"
-                filesystem.create_dir(full.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(full) as out:
+                with _AtomicFile(filesystem, f"{base}/{p}") as out:
                     out.write(json.dumps(json.loads(doc), indent=2, ensure_ascii=False).encode("utf-8"))
                 if n == 0:
-                    with filesystem.open_output_stream(f"{base}/{sp}"):
+                    with _AtomicFile(filesystem, f"{base}/{sp}"):
                         pass
             yield pdf[["evaluation_id"]]
 
