@@ -24,9 +24,13 @@ STATEMENTS = {
     "canonical_models": "aliased_models",
     "canonical_metrics": "registry_matches",
     "percentile_scores": "model_percentiles",
+    "instance_records": "sample_records",
+    "multi_source_models": "multi_source_model_list",
+    "aggregate_ingest_report": "ingest_counters",
 }
 
-# Statements that read another statement's result as a view: statement -> {view name: statement}.
+# Statements that read another statement's result as a view: statement -> {view name: statement}. A statement
+# may also be given as (statement, {view name: statement}) to bind the views it reads differently.
 WINNERS = {"winning_run_records": "winning_run_records"}
 WITH_METRIC_TABLE = {**WINNERS, "evaluation_metrics": "metric_table"}
 WITH_METRIC_ROWS = {**WINNERS, "metric_rows": "metric_rows"}
@@ -42,15 +46,26 @@ USES = {
     "aliased_models": WINNERS,
     "registry_matches": WITH_METRIC_ROWS,
     "model_percentiles": {**WITH_METRIC_ROWS, "registry_matches": "registry_matches"},
+    "winning_run_records": {"accepted_run_records": "accepted_run_records"},
+    "multi_source_model_list": WINNERS,
+    "ingest_counters": {
+        "accepted_run_records": "accepted_run_records",
+        "accepted_metric_rows": ("metric_rows", {"winning_run_records": "accepted_winners_view"}),
+    },
+    "accepted_winners_view": {"accepted_run_records": "accepted_run_records"},
 }
 
 
-def statement(name: str) -> str:
+def statement(name: str, bind: dict | None = None) -> str:
     """The SQL text of a statement file in this folder (without the .sql suffix), with the statements it
-    reads placed in front as named subqueries."""
+    reads placed in front as named subqueries; `bind` replaces some of those statements."""
     body = (HERE / f"{name}.sql").read_text(encoding="utf-8")
-    uses = USES.get(name, {})
+    uses = {**USES.get(name, {}), **{k: v for k, v in (bind or {}).items() if k in USES.get(name, {})}}
     if not uses:
         return body
-    views = ",\n".join(f"{view} AS (\n{statement(dep)}\n)" for view, dep in uses.items())
+
+    def text(dep) -> str:
+        return statement(dep[0], dep[1]) if isinstance(dep, tuple) else statement(dep)
+
+    views = ",\n".join(f"{view} AS (\n{text(dep)}\n)" for view, dep in uses.items())
     return f"WITH {views}\nSELECT * FROM (\n{body}\n)"
