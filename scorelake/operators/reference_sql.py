@@ -27,6 +27,8 @@ STATEMENTS = {
     "instance_records": "sample_records",
     "multi_source_models": "multi_source_model_list",
     "aggregate_ingest_report": "ingest_counters",
+    "zscore_scores": "model_zscores",
+    "score_outliers": "score_outlier_rows",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}. A statement
@@ -46,6 +48,8 @@ USES = {
     "aliased_models": WINNERS,
     "registry_matches": WITH_METRIC_ROWS,
     "model_percentiles": {**WITH_METRIC_ROWS, "registry_matches": "registry_matches"},
+    "model_zscores": {**WITH_METRIC_ROWS, "registry_matches": "registry_matches"},
+    "score_outlier_rows": {"model_zscores": "model_zscores"},
     "winning_run_records": {"accepted_run_records": "accepted_run_records"},
     "multi_source_model_list": WINNERS,
     "ingest_counters": {
