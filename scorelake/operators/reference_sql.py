@@ -29,6 +29,7 @@ STATEMENTS = {
     "aggregate_ingest_report": "ingest_counters",
     "zscore_scores": "model_zscores",
     "score_outliers": "score_outlier_rows",
+    "instance_evaluations": "instance_table",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}. A statement
@@ -50,6 +51,8 @@ USES = {
     "model_percentiles": {**WITH_METRIC_ROWS, "registry_matches": "registry_matches"},
     "model_zscores": {**WITH_METRIC_ROWS, "registry_matches": "registry_matches"},
     "score_outlier_rows": {"model_zscores": "model_zscores"},
+    "sample_records": {"sample_record_rows": "sample_record_rows"},
+    "instance_table": {"sample_record_rows": "sample_record_rows", "sample_file_claims": "sample_file_claims"},
     "winning_run_records": {"accepted_run_records": "accepted_run_records"},
     "multi_source_model_list": WINNERS,
     "ingest_counters": {
