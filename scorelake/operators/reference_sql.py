@@ -30,6 +30,11 @@ STATEMENTS = {
     "zscore_scores": "model_zscores",
     "score_outliers": "score_outlier_rows",
     "instance_evaluations": "instance_table",
+    "run_coverage": "run_sample_coverage",
+    "identifier_summary": "identifier_counts",
+    "instances_by_result_id": "result_id_matches",
+    "instances_by_name": "name_matches",
+    "join_integrity": "link_counters",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}. A statement
@@ -52,7 +57,19 @@ USES = {
     "model_zscores": {**WITH_METRIC_ROWS, "registry_matches": "registry_matches"},
     "score_outlier_rows": {"model_zscores": "model_zscores"},
     "sample_records": {"sample_record_rows": "sample_record_rows"},
-    "instance_table": {"sample_record_rows": "sample_record_rows", "sample_file_claims": "sample_file_claims"},
+    "instance_rows": {"sample_record_rows": "sample_record_rows", "sample_file_claims": "sample_file_claims"},
+    "instance_table": {"instance_rows": "instance_rows"},
+    "run_sample_coverage": {"instance_rows": "instance_rows", "evaluation_runs": "run_table"},
+    "identifier_counts": {"instance_rows": "instance_rows", "metric_rows": "metric_rows"},
+    "result_id_matches": {"instance_rows": "instance_rows", "metric_rows": "metric_rows"},
+    "name_matches": {"instance_rows": "instance_rows", "metric_rows": "metric_rows"},
+    "link_counters": {
+        "instance_rows": "instance_rows",
+        "metric_rows": "metric_rows",
+        "evaluation_runs": "run_table",
+        "result_id_matches": "result_id_matches",
+        "name_matches": "name_matches",
+    },
     "winning_run_records": {"accepted_run_records": "accepted_run_records"},
     "multi_source_model_list": WINNERS,
     "ingest_counters": {
