@@ -1,44 +1,14 @@
--- Instance rows: sample records linked to runs through the sample file claims (validated, filled or repaired
--- to the claiming run's id; ambiguous or unmatched files keep their own id), rows with a blank stored run id,
--- sample id, evaluation name or model id dropped, the last arrival (landed_at, file_path, line_no, line_id) kept
--- per (run id, sample id, result key), and a stored row removed when a later repaired row names it as its copy
--- under the original run id (same sample id, result key and name key).
-WITH linked AS (
-    SELECT r.*,
-           c.file_link_lookup_status AS lookup,
-           c.expected_evaluation_id AS expected,
-           CASE
-               WHEN c.file_link_lookup_status = 'matched_detailed_results' AND r.original_evaluation_id IS NULL
-                   THEN 'filled_from_detailed_results'
-               WHEN c.file_link_lookup_status = 'matched_detailed_results' AND r.original_evaluation_id = c.expected_evaluation_id
-                   THEN 'validated_from_detailed_results'
-               WHEN c.file_link_lookup_status = 'matched_detailed_results' THEN 'repaired_from_detailed_results'
-               WHEN c.file_link_lookup_status = 'ambiguous_detailed_results' THEN 'payload_only_ambiguous_file_link'
-               ELSE 'payload_only_unvalidated'
-           END AS status,
-           CASE WHEN c.file_link_lookup_status = 'matched_detailed_results' THEN c.expected_evaluation_id
-                ELSE r.original_evaluation_id END AS stored_id,
-           'name:' || regexp_replace(lower(r.evaluation_name), '[\s\x0b\x1c-\x1f\x{85}\p{Z}]+', ' ', 'g') AS name_key
-    FROM sample_record_rows r LEFT JOIN sample_file_claims c ON c.file_path = r.file_path
-),
-kept AS (
-    SELECT *,
-           CASE WHEN evaluation_result_id IS NOT NULL AND evaluation_result_id <> '' THEN evaluation_result_id
-                ELSE name_key END AS result_key,
-           CASE WHEN evaluation_result_id IS NOT NULL AND evaluation_result_id <> '' THEN 'evaluation_result_id'
-                ELSE 'evaluation_name_fallback' END AS key_source
-    FROM linked
-    WHERE coalesce(regexp_replace(stored_id, '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$', '', 'g'), '') <> ''
-      AND coalesce(sample_id, '') <> '' AND coalesce(evaluation_name, '') <> '' AND coalesce(model_id, '') <> ''
-),
-winners AS (
-    SELECT * FROM kept
+-- Instance rows: per (run id, sample id, result key) the linked sample row last in arrival order (landed_at,
+-- file_path, line_no, line_id), minus stored rows that a later repaired row names as its copy under the original
+-- run id (same sample id, result key and name key).
+WITH winners AS (
+    SELECT * FROM linked_sample_rows
     QUALIFY row_number() OVER (PARTITION BY stored_id, sample_id, result_key
                                ORDER BY landed_at DESC, file_path DESC, line_no DESC, line_id DESC) = 1
 ),
 removers AS (
     SELECT original_evaluation_id AS target_id, sample_id, result_key, name_key, landed_at, file_path, line_no, line_id
-    FROM kept
+    FROM linked_sample_rows
     WHERE status = 'repaired_from_detailed_results' AND original_evaluation_id <> stored_id
 )
 SELECT w.stored_id AS evaluation_id, w.sample_id, w.result_key AS result_join_id, w.original_evaluation_id,

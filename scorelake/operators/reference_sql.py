@@ -35,6 +35,9 @@ STATEMENTS = {
     "instances_by_result_id": "result_id_matches",
     "instances_by_name": "name_matches",
     "join_integrity": "link_counters",
+    "instance_ingest_report": "file_ingest_counters",
+    "table_stats": "serving_table_sizes",
+    "orphan_runs": "sample_issue_runs",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}. A statement
@@ -57,7 +60,15 @@ USES = {
     "model_zscores": {**WITH_METRIC_ROWS, "registry_matches": "registry_matches"},
     "score_outlier_rows": {"model_zscores": "model_zscores"},
     "sample_records": {"sample_record_rows": "sample_record_rows"},
-    "instance_rows": {"sample_record_rows": "sample_record_rows", "sample_file_claims": "sample_file_claims"},
+    "linked_sample_rows": {"sample_record_rows": "sample_record_rows", "sample_file_claims": "sample_file_claims"},
+    "instance_rows": {"linked_sample_rows": "linked_sample_rows"},
+    "file_ingest_counters": {"linked_sample_rows": "linked_sample_rows", "sample_file_claims": "sample_file_claims"},
+    "serving_table_sizes": {"evaluation_runs": "run_table", "metric_rows": "metric_rows", "instance_rows": "instance_rows"},
+    "sample_issue_runs": {
+        "run_sample_coverage": "run_sample_coverage",
+        "winning_run_records": "winning_run_records",
+        "evaluation_runs": "run_table",
+    },
     "instance_table": {"instance_rows": "instance_rows"},
     "run_sample_coverage": {"instance_rows": "instance_rows", "evaluation_runs": "run_table"},
     "identifier_counts": {"instance_rows": "instance_rows", "metric_rows": "metric_rows"},
