@@ -14,7 +14,8 @@ removers AS (
 SELECT w.stored_id AS evaluation_id, w.sample_id, w.result_key AS result_join_id, w.original_evaluation_id,
        w.status AS evaluation_id_validation_status, w.evaluation_name, w.name_key AS name_join_id,
        w.key_source AS join_key_source, w.model_id, w.score, w.is_correct, w.file_path AS ingest_source_path,
-       w.evaluation_result_id
+       w.evaluation_result_id, w.input_tokens, w.output_tokens, w.total_tokens, w.latency_ms,
+       w.time_to_first_token_ms, w.interaction_type
 FROM winners w
 WHERE NOT EXISTS (
     SELECT 1 FROM removers d

@@ -38,6 +38,8 @@ STATEMENTS = {
     "instance_ingest_report": "file_ingest_counters",
     "table_stats": "serving_table_sizes",
     "orphan_runs": "sample_issue_runs",
+    "instance_usage": "sample_usage",
+    "aggregate_metric_examples": "metric_id_gaps",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}. A statement
@@ -64,6 +66,8 @@ USES = {
     "instance_rows": {"linked_sample_rows": "linked_sample_rows"},
     "file_ingest_counters": {"linked_sample_rows": "linked_sample_rows", "sample_file_claims": "sample_file_claims"},
     "serving_table_sizes": {"evaluation_runs": "run_table", "metric_rows": "metric_rows", "instance_rows": "instance_rows"},
+    "sample_usage": {"instance_rows": "instance_rows"},
+    "metric_id_gaps": WITH_METRIC_ROWS,
     "sample_issue_runs": {
         "run_sample_coverage": "run_sample_coverage",
         "winning_run_records": "winning_run_records",

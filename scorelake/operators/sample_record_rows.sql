@@ -23,5 +23,8 @@ SELECT line_id,
             THEN json_extract_string(line, '$.evaluation.is_correct') = 'true' END AS is_correct,
        CASE WHEN json_type(line, '$.token_usage.input_tokens') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(line, '$.token_usage.input_tokens') AS BIGINT) WHEN json_type(line, '$.token_usage.input_tokens') = 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract(line, '$.token_usage.input_tokens') AS DOUBLE)) AS BIGINT) END AS input_tokens,
        CASE WHEN json_type(line, '$.token_usage.output_tokens') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(line, '$.token_usage.output_tokens') AS BIGINT) WHEN json_type(line, '$.token_usage.output_tokens') = 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract(line, '$.token_usage.output_tokens') AS DOUBLE)) AS BIGINT) END AS output_tokens,
-       CASE WHEN json_type(line, '$.performance.latency_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(line, '$.performance.latency_ms') AS DOUBLE) END AS latency_ms
+       CASE WHEN json_type(line, '$.performance.latency_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(line, '$.performance.latency_ms') AS DOUBLE) END AS latency_ms,
+       CASE WHEN json_type(line, '$.token_usage.total_tokens') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(line, '$.token_usage.total_tokens') AS BIGINT) WHEN json_type(line, '$.token_usage.total_tokens') = 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract(line, '$.token_usage.total_tokens') AS DOUBLE)) AS BIGINT) END AS total_tokens,
+       CASE WHEN json_type(line, '$.performance.time_to_first_token_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(line, '$.performance.time_to_first_token_ms') AS DOUBLE) END AS time_to_first_token_ms,
+       CASE WHEN json_type(line, '$.interaction_type') = 'VARCHAR' THEN json_extract_string(line, '$.interaction_type') END AS interaction_type
 FROM objects
