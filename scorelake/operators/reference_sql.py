@@ -40,6 +40,8 @@ STATEMENTS = {
     "orphan_runs": "sample_issue_runs",
     "instance_usage": "sample_usage",
     "aggregate_metric_examples": "metric_id_gaps",
+    "run_timestamps": "run_times",
+    "model_coverage": "busiest_model_coverage",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}. A statement
@@ -67,6 +69,8 @@ USES = {
     "file_ingest_counters": {"linked_sample_rows": "linked_sample_rows", "sample_file_claims": "sample_file_claims"},
     "serving_table_sizes": {"evaluation_runs": "run_table", "metric_rows": "metric_rows", "instance_rows": "instance_rows"},
     "sample_usage": {"instance_rows": "instance_rows"},
+    "run_times": WINNERS,
+    "busiest_model_coverage": {**WITH_METRIC_ROWS, "run_times": "run_times"},
     "metric_id_gaps": WITH_METRIC_ROWS,
     "sample_issue_runs": {
         "run_sample_coverage": "run_sample_coverage",
