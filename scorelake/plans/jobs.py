@@ -442,13 +442,12 @@ def upsert_runs_by_batch_job(spark: SparkSession, folder: str, commits: int = 4)
     t = Landing(spark, folder)
     store = S.TableStore(spark, f"{t.work_dir}/run_store")
     acc = t.accepted_runs
-    for i, group in enumerate(batch_groups(acc, commits)):
-        merged = t.materialize(S.upsert_runs(store.read("winning_records"), acc.filter(F.col("batch").isin(group))), f"merge_{i}")
+    for group in batch_groups(acc, commits):
         store.commit(
             {
-                "winning_records": merged,
-                "evaluation_runs": R.extract_runs(R.with_record(merged)),
-                "evaluation_metrics": R.explode_metrics(R.with_record(merged)),
+                "winning_records": S.upsert_runs(store.read("winning_records"), acc.filter(F.col("batch").isin(group))),
+                "evaluation_runs": lambda w: R.extract_runs(R.with_record(w["winning_records"])),
+                "evaluation_metrics": lambda w: R.explode_metrics(R.with_record(w["winning_records"])),
             }
         )
     runs = store.read("evaluation_runs")
