@@ -42,6 +42,7 @@ STATEMENTS = {
     "aggregate_metric_examples": "metric_id_gaps",
     "run_timestamps": "run_times",
     "model_coverage": "busiest_model_coverage",
+    "oriented_scores": "oriented_metric_scores",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}. A statement
@@ -70,6 +71,7 @@ USES = {
     "serving_table_sizes": {"evaluation_runs": "run_table", "metric_rows": "metric_rows", "instance_rows": "instance_rows"},
     "sample_usage": {"instance_rows": "instance_rows"},
     "run_times": WINNERS,
+    "oriented_metric_scores": WITH_METRIC_ROWS,
     "busiest_model_coverage": {**WITH_METRIC_ROWS, "run_times": "run_times"},
     "metric_id_gaps": WITH_METRIC_ROWS,
     "sample_issue_runs": {
