@@ -43,6 +43,7 @@ STATEMENTS = {
     "run_timestamps": "run_times",
     "model_coverage": "busiest_model_coverage",
     "oriented_scores": "oriented_metric_scores",
+    "name_collisions": "conflicting_names",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}. A statement
@@ -72,6 +73,7 @@ USES = {
     "sample_usage": {"instance_rows": "instance_rows"},
     "run_times": WINNERS,
     "oriented_metric_scores": WITH_METRIC_ROWS,
+    "conflicting_names": WITH_METRIC_ROWS,
     "busiest_model_coverage": {**WITH_METRIC_ROWS, "run_times": "run_times"},
     "metric_id_gaps": WITH_METRIC_ROWS,
     "sample_issue_runs": {
