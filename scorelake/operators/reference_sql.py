@@ -44,6 +44,7 @@ STATEMENTS = {
     "model_coverage": "busiest_model_coverage",
     "oriented_scores": "oriented_metric_scores",
     "name_collisions": "conflicting_names",
+    "landing_quality_by_batch": "batch_landing_quality",
 }
 
 # Statements that read another statement's result as a view: statement -> {view name: statement}. A statement
@@ -74,6 +75,11 @@ USES = {
     "run_times": WINNERS,
     "oriented_metric_scores": WITH_METRIC_ROWS,
     "conflicting_names": WITH_METRIC_ROWS,
+    "batch_landing_quality": {
+        "sample_record_rows": "sample_record_rows",
+        "sample_file_claims": "sample_file_claims",
+        "accepted_run_records": "accepted_run_records",
+    },
     "busiest_model_coverage": {**WITH_METRIC_ROWS, "run_times": "run_times"},
     "metric_id_gaps": WITH_METRIC_ROWS,
     "sample_issue_runs": {

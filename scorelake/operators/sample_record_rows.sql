@@ -2,16 +2,17 @@
 -- its arrival columns. Ids and names are trimmed text (numbers as their text); score and latency only when JSON
 -- numbers; token counts are whole numbers, a fraction cut towards zero; is_correct only when a JSON boolean.
 WITH parsed AS (
-    SELECT line_id, file_path, line_no, landed_at, line,
+    SELECT line_id, file_path, line_no, batch, landed_at, line,
            NOT regexp_matches(line, '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]*$') AND json_valid(line) AS ok
     FROM sample_lines
 ),
 objects AS (
-    SELECT line_id, file_path, line_no, landed_at, line FROM parsed WHERE (CASE WHEN ok THEN json_type(line) END) = 'OBJECT'
+    SELECT line_id, file_path, line_no, batch, landed_at, line FROM parsed WHERE (CASE WHEN ok THEN json_type(line) END) = 'OBJECT'
 )
 SELECT line_id,
        file_path,
        line_no,
+       batch,
        landed_at,
        nullif(regexp_replace(json_extract_string(line, '$.evaluation_id'), '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$', '', 'g'), '') AS original_evaluation_id,
        regexp_replace(json_extract_string(line, '$.sample_id'), '^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') AS sample_id,
