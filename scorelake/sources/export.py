@@ -60,7 +60,7 @@ def datastore_layout(runs: DataFrame) -> DataFrame:
     )
 
 
-def _open(root: str):
+def open_folder(root: str):
     """File system and base path for a folder given as a local path, a file: URI or another URI."""
     from pyarrow import fs
 
@@ -82,7 +82,7 @@ def _attempt_suffix() -> str:
     return f".attempt-{ctx.taskAttemptId() if ctx else 'local'}-{uuid.uuid4().hex[:8]}"
 
 
-class _AtomicFile:
+class AtomicFile:
     """An output stream that becomes visible under its final path only when closed without error.
 
     A task attempt that dies mid-file leaves only its own temporary file; a retried or speculative attempt
@@ -117,7 +117,7 @@ def _stream_files(root: str, key: str, path_col: str, line_col: str):
     """mapInPandas body: write each file's lines (already grouped and sorted) and hash them as they go."""
 
     def run(batches):
-        filesystem, base = _open(root)
+        filesystem, base = open_folder(root)
         current, out, digest, rows, target = None, None, None, 0, None
         done = []
 
@@ -132,7 +132,7 @@ def _stream_files(root: str, key: str, path_col: str, line_col: str):
                     if k != current:
                         finish()
                         current, target, rows, digest = k, p, 0, hashlib.sha256()
-                        out = _AtomicFile(filesystem, f"{base}/{p}")
+                        out = AtomicFile(filesystem, f"{base}/{p}")
                     data = (line + "\n").encode("utf-8")
                     out.write(data)
                     digest.update(data)
@@ -168,13 +168,13 @@ def _sample_line(instances: DataFrame) -> Column:
 
 def _write_runs(root: str):
     def run(batches):
-        filesystem, base = _open(root)
+        filesystem, base = open_folder(root)
         for pdf in batches:
             for p, doc, sp, n in zip(pdf["run_path"], pdf["run_json"], pdf["samples_path"], pdf["sample_rows"]):
-                with _AtomicFile(filesystem, f"{base}/{p}") as out:
+                with AtomicFile(filesystem, f"{base}/{p}") as out:
                     out.write(json.dumps(json.loads(doc), indent=2, ensure_ascii=False).encode("utf-8"))
                 if n == 0:
-                    with _AtomicFile(filesystem, f"{base}/{sp}"):
+                    with AtomicFile(filesystem, f"{base}/{sp}"):
                         pass
             yield pdf[["evaluation_id"]]
 
