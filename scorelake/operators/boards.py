@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from functools import reduce
 
 import pandas as pd
@@ -43,6 +44,7 @@ CELL_SCHEMA = "file_id bigint, row_idx int, col_idx int, header string, cell str
 
 
 def _csv_cells(batches):
+    csv.field_size_limit(sys.maxsize)
     for pdf in batches:
         out = []
         for fid, content in zip(pdf["file_id"], pdf["content"]):
@@ -273,11 +275,10 @@ def map_board_scores(inputs: DataFrame, models: DataFrame) -> DataFrame:
 
 
 SUMMARY_PREFIX = "community_results/"
-DEFAULT_SUMMARY_FILES = 40
 
 
 def summary_file_selection(inputs: DataFrame) -> DataFrame:
-    """Per summary-file board: JSON summaries of 1-4000 bytes, not generation or metric dumps, first N by path."""
+    """Per summary-file board: JSON summaries of 1-4000 bytes, not generation or metric dumps, the first ``row_limit`` by path (null: all)."""
     low = F.lower(F.col("path"))
     keep = (
         (F.col("shape") == "summary_files")
@@ -289,8 +290,7 @@ def summary_file_selection(inputs: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("source_key").orderBy("path", "file_id")
     ranked = inputs.filter(keep).withColumn("rank", F.row_number().over(w))
-    limit = F.coalesce(F.col("row_limit"), F.lit(DEFAULT_SUMMARY_FILES))
-    return ranked.filter(F.col("rank") <= limit).select("file_id", "path", "size", F.col("rank").cast("int").alias("rank"))
+    return ranked.filter(F.col("row_limit").isNull() | (F.col("rank") <= F.col("row_limit"))).select("file_id", "path", "size", F.col("rank").cast("int").alias("rank"))
 
 
 SUMMARY_SCHEMA = "struct<meta: struct<model: string>, results: array<struct<task: string, `pass@1`: string>>>"

@@ -1,5 +1,5 @@
 -- Summary files selected for conversion: per summary-file board, JSON summaries of 1-4000 bytes under
--- community_results/, without generation or metric dumps, the first row_limit (default 40) by path.
+-- community_results/, without generation or metric dumps, the first row_limit by path (null: all).
 SELECT file_id, path, size, CAST(rank AS INTEGER) AS rank
 FROM (
     SELECT f.file_id, f.path, f.size, s.row_limit,
@@ -12,4 +12,4 @@ FROM (
       AND NOT contains(lower(f.path), '/generations_')
       AND NOT contains(lower(f.path), '/metrics_')
 ) kept
-WHERE rank <= coalesce(row_limit, 40)
+WHERE row_limit IS NULL OR rank <= row_limit

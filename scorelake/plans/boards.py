@@ -48,7 +48,7 @@ class BoardRun:
         from pyspark.sql import functions as F
 
         return self.records.select(
-            (F.col("file_id") * F.lit(1_000_000) + F.col("row_idx")).alias("line_id"),
+            (F.shiftleft("file_id", 32) + F.col("row_idx")).alias("line_id"),
             F.concat(F.lit("boards/"), F.col("source_key")).alias("file_path"),
             (F.col("row_idx") + 1).alias("line_no"),
             F.lit(0).alias("batch"),

@@ -12,6 +12,7 @@ parse-derived columns would otherwise be pushed below the parse and repeat it on
 from __future__ import annotations
 
 import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,8 @@ class Landing:
         return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a stage once and read it back."""
-        path = f"{self.work_dir}/{name}"
+        """Write a stage to a new folder and read it back; an attempt that failed does not stand in the way."""
+        path = f"{self.work_dir}/{name}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 

@@ -133,3 +133,26 @@ def test_links_as_of_each_sample_batch(spark):
         (2, "x/f3.jsonl"): (I.MATCHED, "A"),
         (2, "x/f2.jsonl"): (I.NO_MATCH, None),
     }
+
+
+def test_commit_after_one_that_died(spark, tmp_path):
+    from scorelake.operators.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.commit({"t": spark.range(3)})
+
+    def dies(_):
+        raise RuntimeError("the writer dies")
+
+    with pytest.raises(RuntimeError):
+        store.commit({"t": spark.range(5), "u": dies})
+    assert store.read("t").count() == 3
+    assert store.commit({"t": spark.range(4)}) == 2 and store.read("t").count() == 4
+
+
+def test_long_csv_cells_load(spark):
+    from scorelake.operators.boards import csv_cells
+
+    text = "Model,Note\nm1," + "x" * 200_000 + "\n"  # made-up snapshot
+    rows = csv_cells(spark.createDataFrame([(1, "wide_csv", text)], "file_id long, shape string, content string")).collect()
+    assert [len(r.cell) for r in rows] == [2, 200_000] and not any(r.failed for r in rows)
