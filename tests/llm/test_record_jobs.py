@@ -94,6 +94,20 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(2000, 2004))
 
 
+def test_large_group_of_close_vectors_is_dealt_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PART", 100)
+    rng = np.random.default_rng(3)
+    v = np.concatenate([np.ones((1, 16)), 1 + rng.normal(size=(500, 16)) * 0.1, rng.normal(size=(300, 16))])  # a hub first
+    v = np.concatenate([v, v[:40]])  # exact copies
+    rows = spark.createDataFrame(list(enumerate(v.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vector_dedup.near_duplicate_vectors(rows).collect()}
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = np.array([got[i].n_links for i in range(len(v))])
+    assert (found <= near).all() and found.sum() >= 0.98 * near.sum()
+    assert {got[i].component_id for i in range(501)} == {0}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(1, 20)] + [(7, 7), (3, 2)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
