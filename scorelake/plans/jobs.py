@@ -472,7 +472,11 @@ def upsert_instances_by_batch_job(spark: SparkSession, folder: str, commits: int
 
 
 def relink_instances_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Relink samples stored before their run landed, and commit the rewritten instance table."""
+    """Samples stored before their run landed that now link to it; the instance table is committed with all links of today.
+
+    The table is derived from all sample records again: a later run can also complete a sample that had no run id, or
+    take away a link that was once unique.
+    """
     t = Landing(spark, folder)
     intervals = S.run_claim_intervals(t.accepted_runs)
     links_then = S.as_of_links(t.sample_lines, intervals)
@@ -480,7 +484,7 @@ def relink_instances_job(spark: SparkSession, folder: str) -> DataFrame:
     stored = t.materialize(I.instance_table(linked_then), "instances_as_landed")
     relinked = t.materialize(S.relink(stored, t.links), "relinked")
     store = S.TableStore(spark, f"{t.work_dir}/store")
-    store.commit({"instance_evaluations": S.apply_relink(stored, relinked)})
+    store.commit({"instance_evaluations": I.instance_table(t.linked_instances)})
     return relinked.select(
         "old_evaluation_id",
         "sample_id",

@@ -73,8 +73,28 @@ def test_stream_equals_batch_after_restart(spark, tiny):
     got = sorted(tuple(r) for r in ST.run_winners(f"{root}/store", spark).collect())
     want = sorted(tuple(r) for r in ST.batch_policy_winners(runs).collect())
     assert got == want
-    store = S.TableStore(spark, f"{root}/store")
-    assert store.read("instance_evaluations").count() > 0
+    winners = ST.policy_winners(ST.with_retrieved_at(R.accepted_records(R.parse_run_lines(runs))))
+    links = I.sample_file_links(samples, R.extract_runs(R.with_record(winners)))
+    table = I.instance_table(I.link_instances(I.instance_records(I.parse_sample_lines(samples)), links))
+    assert instance_rows(S.TableStore(spark, f"{root}/store").read("instance_evaluations")) == instance_rows(table)
+
+
+def instance_rows(df):
+    return sorted(tuple(r) for r in df.select("line_id", *I.KEY, "evaluation_id_validation_status").collect())
+
+
+def test_stream_keeps_samples_that_land_before_their_run(spark, tmp_path):
+    # Made-up lines: the sample names no run; the run that names its file lands one micro-batch later.
+    at = dt.datetime(2025, 1, 1)
+    run = '{"evaluation_id": "A", "model_info": {"id": "m"}, "detailed_evaluation_results": {"file_path": "s/f1.jsonl"}}'
+    sample = '{"sample_id": "1", "evaluation_name": "e", "model_id": "m"}'
+    schema = ST.LINE_SCHEMA + ", kind string"
+    store = S.TableStore(spark, str(tmp_path / "store"))
+    ST.apply_micro_batch(store, spark.createDataFrame([(1, "x/f1.jsonl", 1, 1, at, sample, ST.SAMPLE_KIND)], schema))
+    assert store.read("instance_evaluations").count() == 0
+    ST.apply_micro_batch(store, spark.createDataFrame([(2, "r.jsonl", 1, 2, at, run, ST.RUN_KIND)], schema))
+    (row,) = store.read("instance_evaluations").collect()
+    assert (row.evaluation_id, row.evaluation_id_validation_status) == ("A", I.FILLED)
 
 
 def test_aggregate_lines_round_trip(spark, tiny):
