@@ -18,11 +18,12 @@ def content_identity(v: Column) -> Column:
     """The run fingerprint when one is given, else a hash of the record by value.
 
     By value means: all top-level fields except the volatile ones, each as canonical JSON (keys sorted at
-    every depth), with evaluation_results compared as a multiset (its elements sorted).
+    every depth). A list of evaluation_results is compared as a multiset (its elements sorted).
     """
     fingerprint = text.blank_to_null(V.get_str(v, "$.dedupe_identity.run_fingerprint"))
     fields = F.try_variant_get(v, "$", "map<string,variant>")
-    kept = F.map_filter(fields, lambda k, x: ~k.isin(*VOLATILE_FIELDS, "evaluation_results"))
+    result_list = lambda k, x: (k == "evaluation_results") & V.json_type(x).startswith("ARRAY<")
+    kept = F.map_filter(fields, lambda k, x: ~k.isin(*VOLATILE_FIELDS) & ~result_list(k, x))
     rest = F.array_sort(F.transform(F.map_entries(kept), lambda e: F.concat(e["key"], F.lit("="), F.to_json(e["value"]))))
     results = F.array_sort(
         F.transform(F.try_variant_get(v, "$.evaluation_results", "array<variant>"), lambda x: F.to_json(x))

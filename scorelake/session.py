@@ -9,16 +9,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "scorelake", master: str | None = None, shuffle_partitions: int = 8) -> SparkSession:
-    """Return a session with the settings every job here assumes (UTC, ANSI, AQE, no UI)."""
+def build_session(app_name: str = "scorelake", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+    """Return a session with the settings every job here assumes (UTC, ANSI, AQE, no UI).
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -148,3 +148,15 @@ def test_board_sample_quotas(spark):
     assert sorted(r[0] for r in again.collect()) == sorted(
         r[0] for r in BO.board_sample(records, sources, target_rows=20, min_per_source=3, seed=42).collect()
     )
+
+
+def test_content_identity_compares_results_of_any_kind(spark):
+    from scorelake.functions import variant as V
+    from scorelake.operators.dedupe import content_identity
+
+    # Made-up records.
+    same = ['{"evaluation_id": "a", "evaluation_results": [1, {"x": 2}]}', '{"evaluation_results": [{"x": 2}, 1], "evaluation_id": "b"}']
+    others = ['{"evaluation_results": "none"}', '{"evaluation_results": {"x": 1}}', '{"evaluation_results": {"x": 2}}', '{"evaluation_results": []}', "{}"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(same + others)], "i int, line string")
+    ids = [r[1] for r in sorted(rows.select("i", content_identity(V.parse(rows["line"]))).collect())]
+    assert ids[0] == ids[1] and len(set(ids)) == 6
