@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scorelake.functions import variant as V
 from scorelake.functions.text import collapse_ws, trim_ws
 
 UNKNOWN_MODEL = "unknown-model"
@@ -58,6 +59,21 @@ def parse_board_number(cell: Column) -> Column:
     return F.when(t.rlike(r"^[-+]?\d+(\.\d+)?$"), t.try_cast("double"))
 
 
+def json_number(value: Column) -> Column:
+    """A JSON number as it is, or a JSON string that reads as a board number; NULL for anything else."""
+    return F.coalesce(V.number_or_null(value), parse_board_number(V.string_or_null(value)))
+
+
+def json_text(value: Column) -> Column:
+    """A JSON string's text, or the JSON text of another value; NULL for a JSON null."""
+    kind, plain = V.json_type(value), F.to_json(value)
+    return (
+        F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+        .when(kind.rlike(r"^DECIMAL\(\d+,0\)$"), F.concat(plain, F.lit(".0")))
+        .when(kind != "VOID", plain)
+    )
+
+
 def skip_header(header: Column) -> Column:
     low = F.lower(trim_ws(header))
     cond = low.isin(SKIP_HEADERS)

@@ -1,7 +1,7 @@
 """Lenient access to parsed JSON (VariantType).
 
-Lines are parsed once with ``try_parse_json``; a sub-object of the wrong type simply yields NULL on
-access, which is the leniency ingest needs. Types are checked with ``schema_of_variant`` where JSON
+Lines are parsed once; a sub-object of the wrong type simply yields NULL on access, which is the leniency
+ingest needs. Types are checked with ``schema_of_variant`` where JSON
 type matters (a boolean must be a real JSON boolean, a number a real number).
 """
 
@@ -16,10 +16,22 @@ NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SPECIAL_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
 
+#: Options of ``from_json``: strict syntax, and texts as long as a string column can hold.
+STRICT_JSON = {
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1), "maxNestingDepth": "10000",
+}
+
 
 def parse(line: Column) -> Column:
-    """Parse JSON text into a variant; NULL for invalid or truncated text."""
-    return F.try_parse_json(line)
+    """Parse JSON text into a variant; NULL for invalid or truncated text, and for text that goes on after its value.
+
+    Spark stops reading after the first value. The text is therefore parsed as the first of two array elements, the
+    second being its own hash, which is found in its place only if the text is exactly one value.
+    """
+    mark = F.hex(F.xxhash64(line))
+    pair = F.from_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')), "variant", STRICT_JSON)
+    whole = F.filter(F.array(pair), lambda p: (F.try_variant_get(p, "$[1]", "string") == mark) & F.try_variant_get(p, "$[2]", "variant").isNull())
+    return F.get(F.transform(whole, lambda p: F.try_variant_get(p, "$[0]", "variant")), F.lit(0))
 
 
 def get(v: Column, path: str) -> Column:

@@ -40,7 +40,7 @@ def board_inputs(files: DataFrame, sources: DataFrame) -> DataFrame:
 
 # Splitting CSV text into cells.
 
-CELL_SCHEMA = "file_id bigint, row_idx int, col_idx int, header string, cell string, failed boolean"
+CELL_SCHEMA = "file_id bigint, row_idx int, col_idx int, header string, cell string, number double, failed boolean"
 
 
 def _csv_cells(batches):
@@ -51,7 +51,7 @@ def _csv_cells(batches):
             try:
                 rows = list(csv.reader(io.StringIO(content or "", newline="")))
             except csv.Error:
-                out.append((fid, -1, -1, None, None, True))
+                out.append((fid, -1, -1, None, None, None, True))
                 continue
             if not rows:
                 continue
@@ -61,9 +61,9 @@ def _csv_cells(batches):
                 if not r:
                     continue
                 for j, h in enumerate(header):
-                    out.append((fid, row_idx, j, h, r[j] if j < len(r) else "", False))
+                    out.append((fid, row_idx, j, h, r[j] if j < len(r) else "", None, False))
                 row_idx += 1
-        yield pd.DataFrame(out, columns=["file_id", "row_idx", "col_idx", "header", "cell", "failed"])
+        yield pd.DataFrame(out, columns=["file_id", "row_idx", "col_idx", "header", "cell", "number", "failed"])
 
 
 def csv_cells(inputs: DataFrame) -> DataFrame:
@@ -74,9 +74,12 @@ def csv_cells(inputs: DataFrame) -> DataFrame:
 
 
 def _object_rows(inputs: DataFrame, shape: str, rows_schema: str, path: str | None) -> DataFrame:
-    """Top-level fields of JSON row objects, in file order: (file_id, row_idx, col_idx, header, cell)."""
+    """Top-level fields of JSON row objects, in file order: (file_id, row_idx, col_idx, header, cell, number).
+
+    ``number`` is the value of a JSON number; ``cell`` is NULL for a JSON null.
+    """
     f = inputs.filter(F.col("shape") == shape)
-    parsed = F.from_json(F.col("content"), rows_schema)
+    parsed = F.from_json(F.col("content"), rows_schema, V.STRICT_JSON)
     rows = parsed[path] if path else parsed
     exploded = f.select("file_id", V.parse(F.col("content")).isNull().alias("failed"), F.posexplode_outer(rows).alias("row_idx", "_row"))
     fields = exploded.select(
@@ -92,7 +95,8 @@ def _object_rows(inputs: DataFrame, shape: str, rows_schema: str, path: str | No
         F.when(~F.col("failed"), F.col("row_idx")).otherwise(F.lit(-1)).alias("row_idx"),
         F.col("col_idx").cast("int").alias("col_idx"),
         F.col("_kv.key").alias("header"),
-        F.col("_kv.value").alias("cell"),
+        B.json_text(F.col("_kv.value")).alias("cell"),
+        V.number_or_null(F.col("_kv.value")).alias("number"),
         "failed",
     )
 
@@ -101,9 +105,9 @@ def row_cells(inputs: DataFrame) -> DataFrame:
     """Cells of every row-shaped snapshot (CSV, flat JSON rows, metric-map rows and task rows)."""
     parts = [
         csv_cells(inputs),
-        _object_rows(inputs, "wide_json_rows", "struct<rows: array<struct<row: map<string,string>>>>", "rows"),
-        _object_rows(inputs, "map_rows", "array<map<string,string>>", None),
-        _object_rows(inputs, "task_rows", "struct<rows: array<map<string,string>>>", "rows"),
+        _object_rows(inputs, "wide_json_rows", "struct<rows: array<struct<row: map<string,variant>>>>", "rows"),
+        _object_rows(inputs, "map_rows", "array<map<string,variant>>", None),
+        _object_rows(inputs, "task_rows", "struct<rows: array<map<string,variant>>>", "rows"),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -111,14 +115,16 @@ def row_cells(inputs: DataFrame) -> DataFrame:
 def board_cells(inputs: DataFrame) -> DataFrame:
     """Cells of CSV and flat-JSON snapshots: one row per (file, data row, header)."""
     cells = row_cells(inputs.filter(F.col("shape").isin(*CSV_SHAPES, "wide_json_rows")))
-    return cells.filter(~F.col("failed") & F.col("header").isNotNull()).select("file_id", "row_idx", "header", "cell")
+    return cells.filter(~F.col("failed") & F.col("header").isNotNull()).select(
+        "file_id", "row_idx", "header", F.coalesce("cell", F.lit("null")).alias("cell")
+    )
 
 
 def failed_files(inputs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Files that could not be parsed by their shape."""
-    csv_failed = cells.filter("failed").select("file_id")
-    json_failed = inputs.filter(~F.col("shape").isin(CSV_SHAPES) & V.parse(F.col("content")).isNull()).select("file_id")
-    return csv_failed.unionByName(json_failed).distinct()
+    """Files that could not be parsed by their shape; of summary files, only selected ones are read and can fail."""
+    read = inputs.join(summary_file_selection(inputs).select("file_id"), "file_id", "left_semi")
+    summaries = read.select("file_id", V.parse(F.col("content")).isNull().alias("failed"))
+    return cells.select("file_id", "failed").unionByName(summaries).filter("failed").select("file_id").distinct()
 
 
 def board_models(inputs: DataFrame, cells: DataFrame) -> DataFrame:
@@ -148,7 +154,7 @@ def wide_board_scores(inputs: DataFrame, cells: DataFrame, models: DataFrame) ->
     placeholder = (F.col("shape") == "wide_csv") & (
         F.col("raw").isNull() | F.lower(F.col("clean")).isin(B.PLACEHOLDER_MODELS)
     )
-    score = B.parse_board_number(F.col("cell"))
+    score = F.coalesce("number", B.parse_board_number(F.col("cell")))
     return (
         c.filter(keep & ~placeholder)
         .withColumn("score", F.bround(score, 6))
@@ -203,7 +209,7 @@ TASK_SCHEMA = (
 
 def task_board_scores(inputs: DataFrame) -> DataFrame:
     """Task-row boards: one score per task result; a positive confidence interval c gives (-c, +c)."""
-    f = inputs.filter(F.col("shape") == "task_rows").select("file_id", F.from_json("content", TASK_SCHEMA).alias("j"))
+    f = inputs.filter(F.col("shape") == "task_rows").select("file_id", F.from_json("content", TASK_SCHEMA, V.STRICT_JSON).alias("j"))
     rows = f.select("file_id", F.posexplode(F.col("j.rows")).alias("row_idx", "r")).filter(
         ~text.is_blank(F.col("r.modelVersionSlug"))
     )
@@ -239,22 +245,23 @@ def task_board_scores(inputs: DataFrame) -> DataFrame:
 
 MAP_SCHEMA = (
     "array<struct<model: string, name: string, status: string, main_language: string, model_type: string, "
-    "result_metrics: map<string,string>, result_metrics_average: string, result_metrics_npm: string>>"
+    "result_metrics: map<string,variant>, result_metrics_average: variant, result_metrics_npm: variant>>"
 )
 
 
 def map_board_scores(inputs: DataFrame, models: DataFrame) -> DataFrame:
     """Metric-map boards: the map's entries in file order, then the average and normalized columns."""
-    f = inputs.filter(F.col("shape") == "map_rows").select("file_id", F.from_json("content", MAP_SCHEMA).alias("j"))
+    f = inputs.filter(F.col("shape") == "map_rows").select("file_id", F.from_json("content", MAP_SCHEMA, V.STRICT_JSON).alias("j"))
     rows = f.select("file_id", F.posexplode("j").alias("row_idx", "o"))
     entries = F.concat(
-        F.coalesce(F.map_entries("o.result_metrics"), F.array().cast("array<struct<key:string,value:string>>")),
+        F.coalesce(F.map_entries("o.result_metrics"), F.array().cast("array<struct<key:string,value:variant>>")),
         F.array(
             F.struct(F.lit("result_metrics_average").alias("key"), F.col("o.result_metrics_average").alias("value")),
             F.struct(F.lit("result_metrics_npm").alias("key"), F.col("o.result_metrics_npm").alias("value")),
         ),
     )
-    emitted = F.filter(entries, lambda e: B.parse_board_number(e["value"]).isNotNull())
+    scored = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), B.json_number(e["value"]).alias("score")))
+    emitted = F.filter(scored, lambda e: e["score"].isNotNull())
     out = rows.select(
         "file_id",
         F.col("row_idx").cast("int").alias("row_idx"),
@@ -267,7 +274,7 @@ def map_board_scores(inputs: DataFrame, models: DataFrame) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         "model_id",
         F.col("e.key").alias("evaluation_name"),
-        F.bround(B.parse_board_number(F.col("e.value")), 6).alias("score"),
+        F.bround("e.score", 6).alias("score"),
         F.col("o.status").alias("status"),
         F.col("o.main_language").alias("main_language"),
         F.col("o.model_type").alias("model_type"),
@@ -299,7 +306,7 @@ SUMMARY_SCHEMA = "struct<meta: struct<model: string>, results: array<struct<task
 def summary_board_scores(inputs: DataFrame, selected: DataFrame) -> DataFrame:
     """Selected per-model summary files: one pass@1 score per task, no rescaling."""
     f = inputs.join(selected.select("file_id"), "file_id").select(
-        "file_id", F.from_json("content", SUMMARY_SCHEMA).alias("j")
+        "file_id", F.from_json("content", SUMMARY_SCHEMA, V.STRICT_JSON).alias("j")
     )
     model = B.model_parts(B.clean_model(F.col("j.meta.model")))["model_id"]
     out = f.select("file_id", model.alias("model_id"), F.posexplode("j.results").alias("position", "r"))
@@ -468,14 +475,19 @@ def board_sample(records: DataFrame, sources: DataFrame, target_rows: int = 200,
     return first.unionByName(extra).select("evaluation_id", "source_key")
 
 
+def conversion_report(status: DataFrame, records: DataFrame) -> DataFrame:
+    """Status and number of converted records of every board."""
+    converted = records.groupBy("source_key").agg(F.count("*").alias("rows_converted"))
+    return status.join(converted, "source_key", "left").withColumn("rows_converted", F.coalesce("rows_converted", F.lit(0).cast("bigint")))
+
+
 def board_sample_report(sources: DataFrame, status: DataFrame, records: DataFrame, sample: DataFrame) -> DataFrame:
     """Status, records converted and records sampled per board, plus a total row."""
-    conv = records.groupBy("source_key").agg(F.count("*").alias("rows_converted"))
     samp = sample.groupBy("source_key").agg(F.count("*").alias("rows_sampled"))
-    per = status.join(conv, "source_key", "left").join(samp, "source_key", "left").select(
+    per = conversion_report(status, records).join(samp, "source_key", "left").select(
         "source_key",
         "status",
-        F.coalesce("rows_converted", F.lit(0)).cast("bigint").alias("rows_converted"),
+        "rows_converted",
         F.coalesce("rows_sampled", F.lit(0)).cast("bigint").alias("rows_sampled"),
         F.col("source_order").alias("_o"),
     )

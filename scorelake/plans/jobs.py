@@ -376,9 +376,15 @@ def summary_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_boards_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Convert every snapshot; the records are written as JSON lines next to the run's other outputs."""
+    """Convert every snapshot; the records are written as JSON lines next to the run's other outputs, with a report by board.
+
+    Boards that cannot be parsed are reported and skipped; if no record at all converts, the job fails.
+    """
     t = Landing(spark, folder)
     b = BoardRun(t)
+    t.materialize(BO.conversion_report(b.status, b.records), "board_report")
+    if b.records.isEmpty():
+        raise ValueError("no leaderboard snapshot gave a record")
     b.records.select("line").write.text(f"{t.work_dir}/board_records_jsonl")
     return b.records.select("evaluation_id", "source_key", "file_id", "model_id", "result_count")
 
@@ -397,7 +403,7 @@ def board_sample_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_aggregates_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse, reject, keep the last record per run id, and commit the run and metric tables to a store."""
+    """Parse, reject, keep the last record per run id, and commit the run and metric tables to a store; rejects and counters are written beside it."""
     t = Landing(spark, folder)
     store = S.TableStore(spark, f"{t.work_dir}/store")
     winners = t.materialize(R.last_per_key(t.accepted_runs, ["evaluation_id"], R.arrival()), "winning_records")
@@ -407,6 +413,8 @@ def ingest_aggregates_job(spark: SparkSession, folder: str) -> DataFrame:
             "evaluation_metrics": R.explode_metrics(R.with_record(winners)),
         }
     )
+    t.materialize(t.run_rejects, "run_rejects")
+    t.materialize(R.aggregate_ingest_report(t.parsed_runs), "run_report")
     runs, metrics = store.read("evaluation_runs"), store.read("evaluation_metrics")
     return R.metric_counts(runs, metrics).select(
         "evaluation_id", "model_id", "source_name", "retrieved_timestamp", "metric_rows"
@@ -414,10 +422,11 @@ def ingest_aggregates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_instances_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Link, validate or repair, keep the last row per key, and commit the instance table to a store."""
+    """Link, validate or repair, keep the last row per key, and commit the instance table to a store; counters by file are written beside it."""
     t = Landing(spark, folder)
     store = S.TableStore(spark, f"{t.work_dir}/store")
     store.commit({"instance_evaluations": I.instance_table(t.linked_instances)})
+    t.materialize(I.instance_ingest_report(t.linked_instances, t.links), "instance_report")
     return store.read("instance_evaluations").select(
         "evaluation_id", "sample_id", "result_join_id", "ingest_source_path", "evaluation_id_validation_status"
     )

@@ -45,6 +45,7 @@ class Landing:
         """`frames` supplies inputs as DataFrames (for example lines read from a datastore tree) in place of
         the landed tables of the same names in `folder`."""
         self.spark = spark
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # JSON with a repeated key is valid: the last one counts
         self.folder = folder
         self._work_dir = work_dir
         self._frames = frames or {}
