@@ -5,7 +5,7 @@ Both reference tables are small dimension tables of fixed size; they are broadca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions import text
@@ -23,7 +23,8 @@ def canonical_metrics(metrics: DataFrame, runs: DataFrame, registry: DataFrame)
     """Every metric row with its registry match: by metric id first, else by normalized name and source.
 
     A source-specific registry row beats a source-less one, then the smallest registry_id wins. Bounds
-    are copied only from verified registry rows.
+    are copied only from verified registry rows. The registry is first reduced to one row for each name and
+    source, so metric rows meet it in broadcast joins that neither multiply nor shuffle them.
     """
     reg = broadcast_if_small(registry)
     m = metrics.join(runs.select("evaluation_id", "model_id", source_of().alias("source")), "evaluation_id", "left")
@@ -36,25 +37,11 @@ def canonical_metrics(metrics: DataFrame, runs: DataFrame, registry: DataFrame)
     by_id = broadcast_if_small(by_id)
     m = m.join(by_id, m["metric_id"] == by_id["_rid_metric"], "left").drop("_rid_metric")
 
-    names = reg.select(
-        F.col("registry_id").alias("_name_match"),
-        text.name_join_id(F.col("evaluation_name")).alias("_reg_name"),
-        F.col("source_name").alias("_reg_source"),
-    )
-    cand = m.select("evaluation_id", "metric_index", "name_join_id", "source").join(
-        names,
-        (F.col("name_join_id") == F.col("_reg_name"))
-        & (F.col("_reg_source").isNull() | (F.col("_reg_source") == F.col("source"))),
-    )
-    best = cand.withColumn(
-        "_rn",
-        F.row_number().over(
-            Window.partitionBy("evaluation_id", "metric_index").orderBy(
-                F.col("_reg_source").isNull().asc(), F.col("_name_match").asc()
-            )
-        ),
-    ).filter(F.col("_rn") == 1).select("evaluation_id", "metric_index", "_name_match")
-    m = m.join(best, ["evaluation_id", "metric_index"], "left")
+    names = reg.select("registry_id", text.name_join_id(F.col("evaluation_name")).alias("name_join_id"), F.col("source_name").alias("source"))
+    of_source = names.filter("source IS NOT NULL").groupBy("name_join_id", "source").agg(F.min("registry_id").alias("_of_source"))
+    of_any = names.filter("source IS NULL").groupBy("name_join_id").agg(F.min("registry_id").alias("_of_any"))
+    m = m.join(broadcast_if_small(of_source), ["name_join_id", "source"], "left").join(broadcast_if_small(of_any), "name_join_id", "left")
+    m = m.withColumn("_name_match", F.coalesce("_of_source", "_of_any")).drop("_of_source", "_of_any")
 
     chosen = F.coalesce("_id_match", "_name_match")
     m = m.withColumns(

@@ -432,52 +432,25 @@ def ingest_instances_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def batch_groups(df: DataFrame, commits: int) -> list[list[int]]:
-    """Distinct landing batches in ascending order, cut into at most `commits` consecutive groups."""
-    batches = sorted(r[0] for r in df.select("batch").distinct().collect() if r[0] is not None)
-    if not batches:
-        return []
-    size = -(-len(batches) // max(1, commits))
-    return [batches[i : i + size] for i in range(0, len(batches), size)]
+def upsert_runs_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every landing batch to a log of run and metric rows, each batch a version, and read the tables after the last.
 
-
-def upsert_runs_by_batch_job(spark: SparkSession, folder: str, commits: int = 4) -> DataFrame:
-    """Apply landing batches in ascending order to a versioned run and metric store.
-
-    Each commit applies the next consecutive batches (the update is order-insensitive, so grouping batches
-    gives the same tables as one commit per batch) and writes new run and metric tables before its
-    commit marker.
+    All batches that have landed are written together; the tables after any of them can still be read.
     """
     t = Landing(spark, folder)
-    store = S.TableStore(spark, f"{t.work_dir}/run_store")
-    acc = t.accepted_runs
-    for group in batch_groups(acc, commits):
-        store.commit(
-            {
-                "winning_records": S.upsert_runs(store.read("winning_records"), acc.filter(F.col("batch").isin(group))),
-                "evaluation_runs": lambda w: R.extract_runs(R.with_record(w["winning_records"])),
-                "evaluation_metrics": lambda w: R.explode_metrics(R.with_record(w["winning_records"])),
-            }
-        )
-    runs = store.read("evaluation_runs")
-    if runs is None:
-        return spark.createDataFrame([], "evaluation_id string, winning_batch int, metric_rows bigint")
-    return R.metric_counts(runs, store.read("evaluation_metrics")).select(
-        "evaluation_id", F.col("ingest_batch").alias("winning_batch"), "metric_rows"
-    )
+    log = S.BatchLog(spark, f"{t.work_dir}/run_log")
+    S.append_runs(log, t.accepted_runs)
+    runs, metrics = S.logged_runs(log)
+    return R.metric_counts(runs, metrics).select("evaluation_id", F.col("ingest_batch").alias("winning_batch"), "metric_rows")
 
 
-def upsert_instances_by_batch_job(spark: SparkSession, folder: str, commits: int = 4) -> DataFrame:
-    """Apply sample batches in ascending order to a versioned instance store (links use all runs)."""
+def upsert_instances_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every sample batch to a log of sample rows, each batch a version (links use all runs), and read the table after the last."""
     t = Landing(spark, folder)
-    store = S.TableStore(spark, f"{t.work_dir}/instance_store")
-    rows = t.materialize(I.kept_rows(t.linked_instances), "kept_rows")
-    for group in batch_groups(rows, commits):
-        store.commit({"instance_evaluations": S.upsert_instances(store.read("instance_evaluations"), rows.filter(F.col("batch").isin(group)))})
-    table = store.read("instance_evaluations")
-    if table is None:
-        return spark.createDataFrame([], "evaluation_id string, sample_id string, result_join_id string, winning_batch int")
-    return table.select(*I.KEY, F.col("batch").alias("winning_batch"))
+    log = S.BatchLog(spark, f"{t.work_dir}/instance_log")
+    rows = t.materialize(I.kept_rows(t.linked_instances).select(*I.INSTANCE_COLUMNS), "kept_rows")
+    log.append(rows, {"instance_evaluations": rows})
+    return I.last_wins_with_removals(log.read("instance_evaluations")).select(*I.KEY, F.col("batch").alias("winning_batch"))
 
 
 def relink_instances_job(spark: SparkSession, folder: str) -> DataFrame:

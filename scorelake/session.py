@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "scorelake", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -54,6 +54,16 @@ def fresh_dir(spark: SparkSession, prefix: str) -> str:
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder of the shared folder and read it back.
+
+    Cuts the lineage: what follows reads finished files, also after an executor is lost.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a landed Parquet table inside a folder of tables."""
     return os.path.join(folder, f"{name}.parquet")

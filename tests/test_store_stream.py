@@ -35,15 +35,34 @@ def split_into_files(spark, df, folder, prefix, parts):
         shutil.copy(part, f"{folder}/{prefix}-{i}.parquet")
 
 
-def test_upsert_is_idempotent_and_order_free(spark, tiny):
-    acc = Landing(spark, tiny).accepted_runs
-    once = S.upsert_runs(None, acc)
-    late_first = S.upsert_runs(S.upsert_runs(None, acc.filter("batch >= 100")), acc.filter("batch < 100"))
-    replayed = S.upsert_runs(once, acc.filter("batch < 50"))
-    def ids(df):
-        return sorted(r.line_id for r in df.select("line_id").collect())
-
-    assert ids(once) == ids(late_first) == ids(replayed)
+def test_batches_one_by_one_together_or_again_give_the_same_tables(spark, tiny, tmp_path):
+    t = Landing(spark, tiny)
+    acc = t.accepted_runs
+    cuts = ["batch >= 100", "batch < 100", "batch >= 100"]  # out of order, and one of them twice
+    logs = []
+    for name, parts in (("once", ["true"]), ("cut", cuts)):
+        log = S.BatchLog(spark, str(tmp_path / name))
+        for part in parts:
+            S.append_runs(log, acc.filter(part))
+        logs.append(log)
+
+    def rows(tables):
+        return [sorted(map(str, df.select(sorted(df.columns)).collect())) for df in tables]
+
+    whole = rows([t.runs, t.metrics])
+    assert rows(S.logged_runs(logs[0])) == rows(S.logged_runs(logs[1])) == whole
+    early = Landing(spark, None, frames={"run_lines": t.run_lines.filter("batch < 100")})
+    assert rows(S.logged_runs(logs[1], until=99)) == rows([early.runs, early.metrics])
+
+
+def test_an_append_without_markers_is_not_read(spark, tmp_path):
+    log = S.BatchLog(spark, str(tmp_path / "log"))
+    row = lambda batch, x: spark.createDataFrame([(batch, x)], "batch int, x string")
+    log.append(row(1, "kept"), {"t": row(1, "kept")})
+    row(2, "lost").withColumn("attempt", F.lit("died")).write.parquet(str(tmp_path / "log/died/t"))
+    log.append(row(2, "redone"), {"t": row(2, "redone")})
+    assert sorted(r.x for r in log.read("t").collect()) == ["kept", "redone"]
+    assert [r.x for r in log.read("t", until=1).collect()] == ["kept"]
 
 
 def test_stream_equals_batch_after_restart(spark, tiny):
