@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.llm.components import connected_components
-from scorelake.llm.stages import append_from_text, written
+from scorelake.llm.stages import append_from_text
+from scorelake.session import written
 
 FUNCTIONS, BANDS, ROWS = 64, 25, 5
 _rng = np.random.default_rng(20)
@@ -110,11 +111,11 @@ def _apart(members: DataFrame) -> DataFrame:
     return many.unionAll(less).groupBy("band", "slice", "part").applyInArrow(run, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = 4, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Every row's id with ``n_shingles``, ``component_id`` and ``kept``.
 
-    Two texts are linked if their shingle sets share at least ``percent`` (80 or more) in 100 of their union;
-    ``component_id`` is the smallest id reachable by links, and ``kept`` holds for that id. Null texts and texts without
+    A shingle is a run of ``words`` words. Two texts are linked if their shingle sets share at least ``percent`` (80 or
+    more) in 100 of their union; ``component_id`` is the smallest id reachable by links, and ``kept`` holds for that id. Null texts and texts without
     words have no shingles and no link. Ids are whole numbers; rows that repeat an id get the same component.
     """
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scorelake.llm.stages import WORD, let, written
+from scorelake.llm.stages import WORD, let
 from scorelake.operators.frames import broadcast_if_small
+from scorelake.session import written
 
 #: Words of a window that counts as a repeated passage; a power of two.
 WINDOW = 8

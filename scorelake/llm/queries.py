@@ -48,8 +48,8 @@ def sentencepiece_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minhash_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near-duplicates of every document."""
-    return minmax_dedup.near_duplicates(table(spark, folder, "documents"))
+    """The group of near-duplicates of every document, by runs of four words."""
+    return minmax_dedup.near_duplicates(table(spark, folder, "documents"), words=4)
 
 
 def embedding_dedup_query(spark: SparkSession, folder: str) -> DataFrame:

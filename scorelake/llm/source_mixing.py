@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scorelake.llm.stages import let, written
+from scorelake.llm.stages import let
+from scorelake.session import written
 
 #: Parts into which the documents of a source are dealt while they are numbered, so that no source is one task's work.
 PARTS = 1024

@@ -1,4 +1,4 @@
-"""Written intermediate tables and small expression helpers shared by the corpus jobs."""
+"""Reading tables, Arrow-batched work on texts and small expression helpers shared by the corpus jobs."""
 
 from __future__ import annotations
 
@@ -10,22 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from scorelake.session import fresh_dir
 
 #: A word: a run of characters other than space and the ASCII controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new folder of the shared work folder and read it back.
-
-    Cuts the lineage: what follows reads finished files, also after an executor is lost.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate an array expression once and use it several times in ``body``."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.stages import written
-from scorelake.session import fresh_dir
+from scorelake.session import fresh_dir, written
 from scorelake.sources.export import AtomicFile, open_folder
 
 _END = b"\r\n\r\n"

@@ -49,11 +49,11 @@ def test_quality_rules_certify_a_cutoff_and_spare_good_texts(spark):
     assert few.where("kept").count() == 1100  # too few labels to certify anything
 
 
-def brute_components(texts):
+def brute_components(texts, words):
     def items(t):
         w = re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
         w = re.findall(r"[^\x20\x09-\x0D]+", w)
-        return {tuple(w[i:i + 4]) for i in range(max(len(w) - 3, 1))} if w else set()
+        return {tuple(w[i:i + words]) for i in range(max(len(w) - words + 1, 1))} if w else set()
 
     sets, label = [items(t) for t in texts], list(range(len(texts)))
     changed = True
@@ -67,7 +67,8 @@ def brute_components(texts):
     return label, [len(s) for s in sets]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("run", [4, 5])
+def test_near_duplicates_equal_brute_force(spark, run):
     rng = random.Random(3)
     base = [[f"w{rng.randrange(10**6)}" for _ in range(120)] for _ in range(6)]
     texts = list(ODD_TEXTS)
@@ -78,8 +79,8 @@ def test_near_duplicates_equal_brute_force(spark):
                 copy[rng.randrange(len(copy))] = f"new{rng.randrange(10**6)}"
             texts.append(" ".join(copy))
     texts += [texts[20].upper(), texts[20], "One"]
-    want, sizes = brute_components(texts)
-    got = {r.doc_id: r for r in minmax_dedup.near_duplicates(documents(spark, texts)).collect()}
+    want, sizes = brute_components(texts, run)
+    got = {r.doc_id: r for r in minmax_dedup.near_duplicates(documents(spark, texts), words=run).collect()}
     assert [got[i].component_id for i in range(len(texts))] == want
     assert [got[i].n_shingles for i in range(len(texts))] == sizes
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
