@@ -86,6 +86,19 @@ def test_near_duplicates_equal_brute_force(spark, run):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+@pytest.mark.parametrize("size", [200, 256, 300, 5000])
+def test_samples_never_rule_out_a_link(size):
+    rng = np.random.default_rng(size)
+    draw = lambda k: rng.integers(0, 2**63, k, dtype=np.uint64) * np.uint64(2)
+    base = draw(size)
+    sets = [np.unique(np.concatenate([base[k:], draw(k)])) for k in range(0, size // 2, size // 40)]
+    n, every = np.array([len(x) for x in sets]), np.arange(len(sets))
+    true = np.array([[100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y)) for y in sets] for x in sets])
+    np.fill_diagonal(true, False)  # a text is never compared with itself
+    found = minmax_dedup.may_link([minmax_dedup.sample(x) for x in sets], n, every, every, 80)
+    assert found[true].all() and not found[0, -1]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert minmax_dedup.near_duplicates(documents(spark, ["x"]).where("false")).count() == 0
 
