@@ -1,7 +1,8 @@
 """The corpus pipeline: documents in, clean, unique, mixed and encoded documents out.
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame, which is written and read again as the next
-stage's input. All stages but the last keep the columns of documents.
+stage's input. All stages but the last keep the columns of documents. A table read again has no order of its own, so the
+mixed order travels as each row's place: ``mix_slot`` and ``mix_place``.
 """
 
 from __future__ import annotations
@@ -35,14 +36,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in an order that mixes their sources by smoothed text volume."""
-    return source_mixing.mixed_order(docs, size=F.length("text"))
+    """All documents with their place in an order that mixes their sources by smoothed text volume."""
+    return source_mixing.mix_sources(docs, size=F.length("text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents as SentencePiece ids; TOKENIZER_DIR names the folder of the vocabulary."""
+    """All documents as SentencePiece ids with their place, in mixed order; TOKENIZER_DIR names the folder of the vocabulary."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepiece_codec.encode_texts(docs, model, ["doc_id", "source"])
+    place = ["mix_slot", "mix_place"]
+    return sentencepiece_codec.encode_texts(docs.orderBy(*place), model, ["doc_id", "source", *place])
 
 
 STAGES = [

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scorelake.llm import minmax_dedup, quality_model, quality_rules, sentencepiece_codec, toxicity
+import corpus_pipeline
+from scorelake.llm import minmax_dedup, quality_model, quality_rules, sentencepiece_codec, source_mixing, toxicity
 from scorelake.llm.stages import table
+from scorelake.session import written
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "a b c d e f g h " * 6, "x y z", "Same line\nSame line\n\nother #*|", "w" * 5000, " ".join(map(str, range(3000)))]
 
@@ -130,6 +132,14 @@ def test_dropout_varies_the_cut_and_loses_nothing(spark, vocabulary):
     assert {r.doc_id: r.text for r in sentencepiece_codec.decode_texts(encoded, vocabulary, ["doc_id"]).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_encoded_documents_keep_the_mixed_order(spark):
+    docs = documents(spark, [f"text {i} " * (1 + i % 50) for i in range(3000)]).withColumn("source", F.when(F.col("doc_id") % 9 == 0, "rare").otherwise("web"))
+    want = source_mixing.mix_sources(docs, size=F.length("text")).orderBy("mix_slot", "mix_place").select("doc_id", "source").collect()
+    encoded = corpus_pipeline.encode(spark, written(corpus_pipeline.mix(spark, docs, ""), "mixed"), "")
+    assert encoded.select("doc_id", "source").collect() == want
+    assert written(encoded, "encoded").orderBy("mix_slot", "mix_place").select("doc_id", "source").collect() == want
+
+
 def test_merging_side_by_side_equals_the_agenda(vocabulary):
     with open(vocabulary, "rb") as f:
         codec = sentencepiece_codec.Codec(f.read(), dropout=0.3, seed=5)
