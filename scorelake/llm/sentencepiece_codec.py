@@ -2,11 +2,13 @@
 
 Encoding starts from single characters. An agenda holds every pair of neighbours that forms a piece of the vocabulary,
 best score first; each is merged in turn, which may put new pairs on the agenda. With dropout, a keyed hash decides for
-each candidate whether it is passed over, so one text can be cut in different ways, and the same seed always cuts it the
-same way. A character that no piece covers becomes its UTF-8 bytes. Joining the pieces gives back the exact text.
+each candidate whether it is passed over. The key is made of the seed, the document's id and the word's place in the text,
+so every occurrence of a word is cut on its own, and the same seed always cuts a document the same way. A character that no
+piece covers becomes its UTF-8 bytes. Joining the pieces gives back the exact text.
 
-No piece reaches over the start of a word, so texts are cut before spaces and words already seen are not worked out again.
-New words are merged side by side: each step takes the best candidate off every word's agenda at once.
+No piece reaches over the start of a word, so texts are cut before spaces. A word's plain cut and the merges that lead to it
+are worked out once. An occurrence that passes over none of these merges has the plain cut; only the others are merged anew.
+Words are merged side by side: each step takes the best candidate off every word's agenda at once.
 """
 
 from __future__ import annotations
@@ -14,10 +16,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
-import zlib
 from bisect import bisect_left
-from collections import defaultdict
 from functools import lru_cache
+from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +32,44 @@ from scorelake.llm.stages import append_from_text
 _MASK = (1 << 64) - 1
 _NEVER = np.int64(1 << 62)
 _PLACES = 1 << 20
+#: Longest word that is merged side by side with others.
+_SHORT = 64
+
+
+def _mixed(h: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of whole numbers."""
+    h = (h ^ h >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ h >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return h ^ h >> np.uint64(31)
+
+
+class Lists(NamedTuple):
+    """Many lists of numbers: their sizes, and the values one after another."""
+
+    sizes: np.ndarray
+    values: np.ndarray
+
+    @staticmethod
+    def none(kind: type) -> Lists:
+        return Lists(np.empty(0, np.int64), np.empty(0, kind))
+
+    def and_(self, other: Lists) -> Lists:
+        return Lists(np.concatenate([self.sizes, other.sizes]), np.concatenate([self.values, other.values]))
+
+    def take(self, which: np.ndarray) -> Lists:
+        """The lists with these numbers, in this order."""
+        sizes = self.sizes[which]
+        shift = (np.cumsum(self.sizes) - self.sizes)[which] - (np.cumsum(sizes) - sizes)
+        return Lists(sizes, self.values[np.repeat(shift, sizes) + np.arange(sizes.sum())])
 
 
 class Codec:
     """Encoder and decoder of one vocabulary.
 
-    ``dropout`` is the share of candidate merges passed over. ``variant`` tells apart different cuts of one seed.
+    ``dropout`` is the share of candidate merges passed over. A word's ``key`` decides which; without a key none are.
     """
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, most: int = 150_000):
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, most: int = 400_000):
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
@@ -56,7 +87,8 @@ class Codec:
         across = any(re.search(r"[^ ] ", p) for p in self.ids)
         self.units = re.compile(r"(?s).+" if across else r"\n|[^ \n]+| +[^ \n]*" if "\n" not in joined else r"[^ ]+| +[^ ]*")
         self.skip_below, self.seed, self.most = int(dropout * (1 << 64)), seed, most
-        self.known: defaultdict[int, dict[str, bytes]] = defaultdict(dict)
+        self.known: dict[str, int] = {}  # numbers of words whose plain cut and the merges that lead to it are at hand
+        self.cuts, self.merges = Lists.none(np.int32), Lists.none(np.int64)
         self.char_ids = np.arange(n, n + 0x110000, dtype=np.int64)  # a character without a piece keeps its own number
         for p, i in self.ids.items():
             if len(p) == 1:
@@ -76,21 +108,20 @@ class Codec:
         for p, i in self.ids.items():
             self.rank[i] = bisect_left(listed, self.scores[p])
 
-    def merge(self, unit: str, variant: int = 0) -> list[int]:
+    def merge(self, unit: str, key: int | None = None) -> list[int]:
         """Pieces of one unit, by working through the agenda of candidate merges."""
-        if self.skip_below == 0 and unit in self.ids:
+        if (self.skip_below == 0 or key is None) and unit in self.ids:
             return [self.ids[unit]]
         scores, parts, n = self.scores, list(unit), len(unit)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(scores[p], i, p) for i in range(n - 1) if (p := unit[i:i + 2]) in scores]
         heapq.heapify(agenda)
-        key = zlib.crc32(f"{self.seed}/{variant}/{unit}".encode())
         while agenda:
             _, i, piece = heapq.heappop(agenda)
             j = after[i]
             if not parts[i] or j >= n or len(parts[i]) + len(parts[j]) != len(piece):
                 continue  # one of the two has since been merged elsewhere
-            if self.skip_below:
+            if self.skip_below and key is not None:
                 h = (key + (i << 32) + self.ids[piece]) * 0x9E3779B97F4A7C15 & _MASK
                 if (h ^ h >> 29) * 0xBF58476D1CE4E5B9 & _MASK < self.skip_below:
                     continue
@@ -114,6 +145,11 @@ class Codec:
     def _place(pairs: np.ndarray) -> np.ndarray:
         return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 20)).view(np.int64)
 
+    def _skipped(self, key, merge):
+        """Whether words with these keys pass over a merge, given as the place in the word (upper half) and the piece."""
+        h = (key + merge.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        return (h ^ h >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) < np.uint64(self.skip_below)
+
     def _candidates(self, left, right, start, key):
         """Agenda entries of neighbouring parts: priority with the place in the word, and the merged piece."""
         pair = left << 21 | right
@@ -125,21 +161,20 @@ class Codec:
             found = np.minimum(np.searchsorted(self.more, pair[other]), len(self.more) - 1)
             ok[other] = self.more[found] == pair[other]
             piece[other] = self.more_merged[found]
-        if self.skip_below:
-            h = (key + (start.astype(np.uint64) << np.uint64(32)) + piece.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            ok &= (h ^ h >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >= np.uint64(self.skip_below)
+        if key is not None:
+            ok &= ~self._skipped(key, start << 32 | piece)
         return np.where(ok, self.rank[piece] << 32 | start, _NEVER), piece
 
-    def merge_all(self, units: list[str], variant: int = 0) -> list[bytes]:
-        """Pieces of many short units, the same as ``merge`` gives for each."""
+    def merge_all(self, units: list[str], keys: np.ndarray | None = None) -> tuple[Lists, Lists]:
+        """Pieces of many short units, the same as ``merge`` gives for each; and the merges made, as ``_skipped`` takes them."""
         size = np.array([len(u) for u in units])
         part = self.char_ids[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
         number = np.arange(len(units))
         start = np.arange(len(part)) - np.repeat(np.cumsum(size) - size, size)
-        keys = np.array([zlib.crc32(f"{self.seed}/{variant}/{u}".encode()) for u in units], np.uint64)
-        entry, piece = self._candidates(part, np.append(part[1:], 0), start, np.repeat(keys, size))
+        keys = keys if self.skip_below else None
+        entry, piece = self._candidates(part, np.append(part[1:], 0), start, None if keys is None else np.repeat(keys, size))
         entry[np.cumsum(size) - 1] = _NEVER
-        done = []
+        done, made = [], [(number[:0], part[:0])]
         while len(number):
             best = np.minimum.reduceat(entry, np.cumsum(size) - size)
             live = best < _NEVER
@@ -147,11 +182,13 @@ class Codec:
                 rows = np.repeat(live, size)
                 done.append((np.repeat(number[~live], size[~live]), part[~rows]))
                 part, start, entry, piece = part[rows], start[rows], entry[rows], piece[rows]
-                number, size, keys, best = number[live], size[live], keys[live], best[live]
+                number, size, best = number[live], size[live], best[live]
+                keys = None if keys is None else keys[live]
                 if not len(number):
                     break
             at = np.flatnonzero(entry == np.repeat(best, size))
             part[at] = piece[at]
+            made.append((number, start[at] << 32 | part[at]))
             rows = np.ones(len(part), bool)
             rows[at + 1] = False
             part, start, entry, piece = part[rows], start[rows], entry[rows], piece[rows]
@@ -159,11 +196,9 @@ class Codec:
             ends = np.cumsum(size)
             for left, inside in ((at, at < ends - 1), (at - 1, at > ends - size)):
                 i = left[inside]
-                entry[i], piece[i] = self._candidates(part[i], part[i + 1], start[i], keys[inside])
+                entry[i], piece[i] = self._candidates(part[i], part[i + 1], start[i], None if keys is None else keys[inside])
             entry[ends - 1] = _NEVER
-        number, part = np.concatenate([n for n, _ in done]), np.concatenate([p for _, p in done])
-        order = np.argsort(number, kind="stable")
-        number, part = number[order], part[order]
+        number, part = _by_number(done)
         bare = part >= len(self.text)
         if bare.any():
             spelled = [[self.bytes[b] for b in chr(c - len(self.text)).encode()] for c in part[bare]]
@@ -172,35 +207,64 @@ class Codec:
             filled = np.repeat(bare, times)
             number, part = np.repeat(number, times), np.repeat(part, times)
             part[filled] = [b for x in spelled for b in x]
-        data, ends = part.astype(np.int32).tobytes(), 4 * np.cumsum(np.bincount(number, minlength=len(units)))
-        return [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        count = lambda number: np.bincount(number, minlength=len(units))
+        merged, merges = _by_number(made)
+        return Lists(count(number), part.astype(np.int32)), Lists(count(merged), merges)
+
+    def keys(self, ids: list[int], counts: np.ndarray) -> np.ndarray:
+        """A key for each word of documents with these numbers and counts of words."""
+        document = _mixed(np.array(ids, np.int64).view(np.uint64) + _mixed(np.array([self.seed], np.int64).view(np.uint64)))
+        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return _mixed(np.repeat(document, counts) + place.astype(np.uint64))
 
-    def encode_all(self, texts: list[str], variants: list[int] | None = None) -> list[np.ndarray]:
-        """Piece ids of whole texts."""
-        variants = variants or [0] * len(texts)
+    def encode_all(self, texts: list[str], ids: list[int] | None = None) -> list[np.ndarray]:
+        """Piece ids of whole texts; ``ids`` are the numbers by which the draws of different documents differ."""
         cut = [self.units.findall(" " + t) if t else [] for t in texts]
-        out: list[np.ndarray] = [np.empty(0, np.int32)] * len(texts)
-        for v in sorted(set(variants)):
-            rows = [i for i, x in enumerate(variants) if x == v]
-            seen, known = set().union(*[cut[i] for i in rows]), self.known[v]
-            if len(known) + len(seen) > self.most:
-                known.clear()
-            new = [u for u in seen if u not in known]
-            short, long = [u for u in new if len(u) <= 64], [u for u in new if len(u) > 64]
-            if short:
-                known.update(zip(short, self.merge_all(short, v)))
-            known.update((u, np.array(self.merge(u, v), np.int32).tobytes()) for u in long)
-            for i in rows:
-                out[i] = np.frombuffer(b"".join(map(known.__getitem__, cut[i])), np.int32)
-            for u in long:
-                del known[u]
-        return out
+        words, counts = list(chain.from_iterable(cut)), np.array([len(units) for units in cut], np.int64)
+        seen = set(words)
+        apart = {u for u in seen if len(u) > _SHORT}
+        long = [i for i, u in enumerate(words) if u in apart] if apart else []
+        seen -= apart
+        if len(self.known) + len(seen) > self.most:
+            self.known, self.cuts, self.merges = {}, Lists.none(np.int32), Lists.none(np.int64)
+        new = [u for u in seen if u not in self.known]
+        if new:
+            cuts, merges = self.merge_all(new)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.cuts, self.merges = self.cuts.and_(cuts), self.merges.and_(merges)
+        which = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        keys = self.keys(ids or [0] * len(texts), counts)
+        cuts = self.cuts
+        if self.skip_below:
+            short = np.flatnonzero(which >= 0)
+            tried = self.merges.take(which[short])
+            owner = np.repeat(short, tried.sizes)
+            again = np.zeros(len(words), bool)
+            again[owner[self._skipped(keys[owner], tried.values)]] = True
+            again = np.flatnonzero(again)
+            if len(again):
+                which[again] = len(cuts.sizes) + np.arange(len(again))
+                cuts = cuts.and_(self.merge_all([words[i] for i in again.tolist()], keys[again])[0])
+        if long:
+            which[long] = len(cuts.sizes) + np.arange(len(long))
+            merged = [self.merge(words[i], int(keys[i])) for i in long]
+            cuts = cuts.and_(Lists(np.array([len(x) for x in merged]), np.array(list(chain.from_iterable(merged)), np.int32)))
+        pieces = cuts.take(which)
+        ends = np.concatenate([[0], np.cumsum(pieces.sizes)])[np.cumsum(counts)]
+        return np.split(pieces.values, ends[:-1]) if texts else []
 
     def decode(self, ids: np.ndarray) -> str:
         """The text whose encoding ``ids`` is."""
         return b"".join(map(self.text.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
+def _by_number(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of units and their values, joined and put in order of the numbers."""
+    number, value = np.concatenate([n for n, _ in parts]), np.concatenate([v for _, v in parts])
+    order = np.argsort(number, kind="stable")
+    return number[order], value[order]
+
+
 @lru_cache(maxsize=2)
 def _codec(name: str, dropout: float, seed: int) -> Codec:
     with open(SparkFiles.get(name), "rb") as f:
@@ -214,18 +278,18 @@ def _shipped(spark, model_file: str) -> str:
 
 
 def encode_texts(docs: DataFrame, model_file: str, keep: list[str], id_col: str = "doc_id", text: str = "text",
-                 dropout: float = 0.1, seed: int = 0, variants: int = 2) -> DataFrame:
+                 dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """The columns ``keep`` with ``pieces`` (ids), ``n_pieces`` and ``lossless`` (decoding gave back the text).
 
-    Each document is cut in one of ``variants`` ways, chosen by its id. A null or empty text has no pieces and is
-    lossless. Repeated rows stay; columns of ``keep`` with the new names are replaced.
+    Each occurrence of a word is cut on its own, by the document's id and its place. A null or empty text has no pieces and
+    is lossless. Repeated rows stay; columns of ``keep`` with the new names are replaced.
     """
     name = _shipped(docs.sparkSession, model_file)
-    source = F.struct(F.coalesce(F.col(text), F.lit("")).alias("t"), F.pmod(F.xxhash64(id_col), F.lit(variants)).alias("v"))
+    source = F.struct(F.coalesce(F.col(text), F.lit("")).alias("t"), F.xxhash64(id_col).alias("id"))
 
     def compute(rows: list[dict]) -> list:
         codec = _codec(name, dropout, seed)
-        ids = codec.encode_all([r["t"] for r in rows], [r["v"] for r in rows])
+        ids = codec.encode_all([r["t"] for r in rows], [r["id"] for r in rows])
         ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
         pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
         return [pieces, np.diff(ends), [codec.decode(i) == r["t"] for i, r in zip(ids, rows)]]

@@ -144,7 +144,22 @@ def test_merging_side_by_side_equals_the_agenda(vocabulary):
     with open(vocabulary, "rb") as f:
         codec = sentencepiece_codec.Codec(f.read(), dropout=0.3, seed=5)
     units = [" tokenisation", " é日", "aaaaaaa", " ", " of", "𝔘b"]
-    assert [np.frombuffer(x, np.int32).tolist() for x in codec.merge_all(units, 1)] == [codec.merge(u, 1) for u in units]
+    for first in range(0, 600, 6):
+        keys = sentencepiece_codec._mixed(np.arange(first, first + 6, dtype=np.uint64))
+        cuts = codec.merge_all(units, keys)[0]
+        assert [x.tolist() for x in np.split(cuts.values, np.cumsum(cuts.sizes)[:-1])] == [codec.merge(u, int(k)) for u, k in zip(units, keys)]
+
+
+def test_every_occurrence_of_a_word_draws_its_own_cut(vocabulary):
+    with open(vocabulary, "rb") as f:
+        codec = sentencepiece_codec.Codec(f.read(), dropout=0.1)
+    text, n = " ".join(["internationalisation"] * 400), 400
+    one, other = (codec.encode_all([text], [i])[0] for i in (1, 2))
+    assert one.tolist() != other.tolist() and codec.decode(one) == codec.decode(other) == text
+    words = "".join(f"/{codec.text[i].decode()}" for i in one).split("/ ")[1:]
+    assert len(words) == n and len(set(words)) > 20
+    assert one.tolist() == codec.encode_all(["x", text, "y"], [5, 1, 6])[1].tolist()
+    assert one.tolist() == [p for k in codec.keys([1], np.array([n])) for p in codec.merge(" internationalisation", int(k))]
 
 
 def test_toxicity_finds_forms_it_has_not_seen(spark):
