@@ -297,7 +297,7 @@ def ranking_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     return N.ranking_comparison(cm, model_map(t), t.metric_registry, busiest_canonical_name(cm))
 
 
-def rank_flips_job(spark: SparkSession, folder: str, top_n: int = 100) -> DataFrame:
+def rank_flips_job(spark: SparkSession, folder: str, top_n: int | None = None) -> DataFrame:
     """Flips between the two sources that rank the most shared models on the busiest canonical evaluation."""
     t = Landing.shared(spark, folder)
     cm = canonical(t)

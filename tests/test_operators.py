@@ -160,3 +160,15 @@ def test_content_identity_compares_results_of_any_kind(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(same + others)], "i int, line string")
     ids = [r[1] for r in sorted(rows.select("i", content_identity(V.parse(rows["line"]))).collect())]
     assert ids[0] == ids[1] and len(set(ids)) == 6
+
+
+def test_rank_flips_compare_all_shared_models(spark):
+    n = 150
+    rows = [("a", f"m{i:03}", i // 2) for i in range(n)] + [("b", f"m{i:03}", i * 7 % n) for i in range(n)] + [("a", "only", n)]
+    ranks = spark.createDataFrame(rows, "source string, canonical_model_id string, rank int")
+    want = {(f"m{i:03}", f"m{j:03}") for j in range(n) for i in range(j) if i // 2 < j // 2 and i * 7 % n > j * 7 % n}
+    for size in (1000, 40):
+        got = N.rank_flips(ranks, "a", "b", models_per_block=size).select("model_a", "model_b").collect()
+        assert len(got) == len(want) and {tuple(r) for r in got} == want
+    best = {r.model_a for r in N.rank_flips(ranks, "a", "b", 60).collect()}
+    assert best and max(best) < "m060"
