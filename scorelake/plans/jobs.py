@@ -254,20 +254,16 @@ def score_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     return N.score_outliers(N.model_values(canonical(t)))
 
 
-def verified_identities(cm: DataFrame) -> list[str]:
-    """Identities whose every row has verified registry bounds (a short list, bounded by the registry)."""
-    ok = F.col("registry_min_score").isNotNull() & F.col("registry_max_score").isNotNull() & (
-        F.col("registry_max_score") > F.col("registry_min_score")
-    )
-    ident = cm.withColumn("identity", N.identity_of(cm)).groupBy("identity").agg(F.bool_and(ok).alias("ok"))
-    return sorted(r[0] for r in ident.filter("ok").select("identity").collect())
-
-
 def minmax_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Min-max scaling over every identity that has verified bounds for all of its rows."""
+    """Min-max scaling of every source's identities whose rows all have verified bounds; the others are listed in a table beside it."""
     t = Landing.shared(spark, folder)
     cm = canonical(t)
-    return N.minmax_scores(cm, verified_identities(cm))
+    identities = t.materialize(N.bounded_identities(cm), "identity_bounds")
+    t.materialize(identities.filter(~F.col("bounded")).select(*N.GROUP), "identities_without_bounds")
+    bounded = identities.filter("bounded")
+    if bounded.isEmpty():
+        raise ValueError("no metric has verified registry bounds for all of its rows")
+    return N.minmax_scores(cm, bounded)
 
 
 def oriented_scores_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,7 +315,7 @@ def score_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def name_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return N.name_collisions(Landing.shared(spark, folder).metrics, "source")
+    return N.name_collisions(Landing.shared(spark, folder).metrics)
 
 
 def model_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorelake.functions import boards as B
@@ -172,3 +173,21 @@ def test_rank_flips_compare_all_shared_models(spark):
         assert len(got) == len(want) and {tuple(r) for r in got} == want
     best = {r.model_a for r in N.rank_flips(ranks, "a", "b", 60).collect()}
     assert best and max(best) < "m060"
+
+
+def test_name_collisions_cover_sources_and_runs(spark):
+    rows = [("x", "r1", "a"), ("x", "r2", "b"), ("y", "r1", "a"), ("y", "r1", "a"), ("z", "r1", "a")]
+    metrics = spark.createDataFrame(rows, "name_join_id string, evaluation_id string, metric_unit string").selectExpr(
+        "*", "false AS lower_is_better", "'k' AS metric_kind", "'d' AS evaluation_description")
+    assert {tuple(r) for r in N.name_collisions(metrics).collect()} == {("x", None, 2, 2), ("y", "r1", 1, 2)}
+
+
+def test_minmax_bounds_are_judged_by_source(spark):
+    rows = [("s1", "m", 5.0, 0.0, 10.0), ("s1", "m", float("nan"), 0.0, 10.0), ("s2", "m", 5.0, None, None)]
+    cm = spark.createDataFrame(rows, "source string, model_id string, score double, registry_min_score double, registry_max_score double").selectExpr(
+        "*", "'none' AS match", "'id' AS metric_id", "'name' AS name_join_id", "false AS lower_is_better", "false AS registry_lower_is_better")
+    groups = N.bounded_identities(cm)
+    assert {tuple(r) for r in groups.collect()} == {("s1", "name", True), ("s2", "name", False)}
+    assert [tuple(r) for r in N.minmax_scores(cm, groups.filter("bounded")).collect()] == [("s1", "name", "m", 0.5)]
+    with pytest.raises(Exception, match="no verified registry bounds"):
+        N.minmax_scores(cm, groups).collect()
