@@ -30,9 +30,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, and all documents without an id."""
     kept = minmax_dedup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept.where("doc_id is not null"), "doc_id", "left_semi").select(*docs.columns).unionAll(docs.where("doc_id is null"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -164,7 +164,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     A shingle is a run of ``words`` words. Two texts are linked if their shingle sets share at least ``percent`` (80 or
     more) in 100 of their union; ``component_id`` is the smallest id reachable by links, and ``kept`` holds for that id. Null texts and texts without
-    words have no shingles and no link. Ids are whole numbers; rows that repeat an id get the same component.
+    words have no shingles and no link. Ids are whole numbers; rows that repeat an id get the same component. A row
+    without an id is kept and has no link and no component.
     """
 
     def sketch(texts: list[bytes]) -> list:
@@ -177,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     listed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = written(append_from_text(listed, _body("text"), ["id"], "n long, same binary, bands array<long>", sketch), "sketches")
-    classes = written(sketches.where("same is not null").groupBy("same").agg(F.min(F.struct("id", "n", "bands")).alias("s")), "text-classes")
+    classes = written(sketches.where("same is not null AND id is not null").groupBy("same").agg(F.min(F.struct("id", "n", "bands")).alias("s")), "text-classes")
     placed = classes.select(F.col("s.id").alias("id"), F.col("s.n").alias("n"), F.explode("s.bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count("*").alias("m")).where("m > 1").select("band")
     members = written(placed.join(shared, "band"), "buckets")
@@ -195,7 +196,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         components = connected_components(links.unionAll(rest))
     of_class = classes.select("same", F.col("s.id").alias("id")).join(components, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     return (
-        sketches.select("id", "n", "same").join(of_class, "same", "left")
+        sketches.select("id", "n", F.when(F.col("id").isNotNull(), F.col("same")).alias("same")).join(of_class, "same", "left")
         .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
-        .withColumn("kept", F.col(id_col) == F.col("component_id"))
+        .withColumn("kept", F.col(id_col).isNull() | (F.col(id_col) == F.col("component_id")))
     )

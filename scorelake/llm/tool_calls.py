@@ -49,9 +49,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     are in topological order. ``status`` is the first that holds of: circular, unknown_tool, invalid_json (also when the
     arguments are no object or null), invalid_arguments (``problems`` names the parameters), no_result, orphan_result,
     ok. ``message`` is the call with its result as JSON with sorted keys and no white space. Of repeated ids in a
-    conversation, the first by turn counts; rows without an id are left out.
+    conversation, the first by turn counts; rows without a call id are left out. Rows without a conversation id count as one
+    conversation.
     """
-    first = lambda rows, *rest: rows.where("call_id is not null").groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", *rest)).alias("r")).select("conv_id", "call_id", "r.*")
+    conversation = F.struct("conv_id").alias("conv_id")  # within a struct, null equals null in joins
+    first = lambda rows, *rest: rows.where("call_id is not null").groupBy(conversation, "call_id").agg(F.min(F.struct("turn", *rest)).alias("r")).select("conv_id", "call_id", "r.*")
     calls = written(first(calls, "name", "arguments", "after"), "tool-calls")
     answers = first(results, "content").withColumnRenamed("turn", "answered")
     pattern = F.element_at(F.create_map(*[F.lit(x) for kv in TYPES.items() for x in kv]), F.col("type"))
@@ -72,4 +74,4 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         "conv_id", F.lit(None).cast("long").alias("depth"), F.col("answered").alias("turn"), "call_id", F.lit(None).cast("string").alias("name"),
         F.lit("orphan_result").alias("status"), F.lit(None).cast("array<string>").alias("problems"),
         F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result"))).alias("message"))
-    return done.unionByName(orphans)
+    return done.unionByName(orphans).withColumn("conv_id", F.col("conv_id.conv_id"))

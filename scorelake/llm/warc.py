@@ -25,11 +25,15 @@ from scorelake.sources.export import AtomicFile, open_folder
 _END = b"\r\n\r\n"
 
 
-def record(page_id: int, url: str | None, payload: bytes, response: int | None, digest: str) -> bytes:
-    """A WARC record: a response with the payload, or, where ``response`` names another page, a revisit of that one."""
+def record(page_id: int | None, url: str | None, payload: bytes, response: int | None, digest: str) -> bytes:
+    """A WARC record: a response with the payload, or, where ``response`` names another page, a revisit of that one.
+
+    A page without an id gets a random record id.
+    """
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
     fields = {
-        "WARC-Type": "response" if response is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id}>",
-        "WARC-Target-URI": (url or f"urn:page:{page_id}").replace("\r", "%0D").replace("\n", "%0A"),
+        "WARC-Type": "response" if response is None else "revisit", "WARC-Record-ID": f"<{name}>",
+        "WARC-Target-URI": (url or name).replace("\r", "%0D").replace("\n", "%0A"),
         "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Payload-Length": len(payload),
     }
     if response is not None:
@@ -131,10 +135,10 @@ def _one_a_task(archives: DataFrame) -> DataFrame:
 def read_records(archives: DataFrame, folder: str) -> DataFrame:
     """Every record of normalised archives, each fetched by its place in the index.
 
-    Columns: page_id, payload_bytes and payload_digest (of the full payload, also for revisits), record_type,
+    Columns: page_id (null for a page without one), payload_bytes and payload_digest (of the full payload, also for revisits), record_type,
     refers_to (page), url, archive, offset. A payload that differs from its digest raises an error.
     """
-    number = lambda urn: int(urn[len("<urn:page:"):-1])
+    number = lambda urn: int(urn[len("<urn:page:"):-1]) if urn.startswith("<urn:page:") else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_folder(folder)

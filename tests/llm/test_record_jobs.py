@@ -64,6 +64,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert sorted(got[1, "b"].problems) == ["x", "z"]
 
 
+def test_tool_calls_without_a_conversation_id_are_linked(spark):
+    calls = spark.createDataFrame([(None, 1, "a", "sum", "{}", None), (None, 3, "b", "sum", "{}", "a")], "conv_id long, turn long, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame([(None, 2, "a", "3"), (None, 4, "q", "4")], "conv_id long, turn long, call_id string, content string")
+    schemas = spark.createDataFrame([("sum", "x", "integer", False)], "name string, parameter string, type string, required boolean")
+    got = tool_calls.link_tool_calls(calls, results, schemas).collect()
+    assert {(r.conv_id, r.call_id, r.status, r.depth) for r in got} == {(None, "a", "ok", 0), (None, "b", "no_result", 1), (None, "q", "orphan_result", None)}
+
+
+def test_pages_without_an_id_are_archived(spark):
+    pages = spark.createDataFrame([(None, None, "same"), (None, "http://x.org/", "same"), (1, None, "same"), (2, None, "same")], "page_id long, url string, html string")
+    got = warc.archive_pages(pages).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.payload_bytes, r.refers_to) for r in got) == [
+        (0, "response", 4, None), (0, "response", 4, None), (1, "revisit", 4, 2), (2, "response", 4, None)]
+
+
 def test_archives_are_split_into_members_and_read_back(spark):
     html = ["<p>é</p>", "", None, "<p>é</p>", "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n", "x" * 3_000_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://x.org/{i}\r\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")

@@ -101,6 +101,15 @@ def test_samples_never_rule_out_a_link(size):
     assert found[true].all() and not found[0, -1]
 
 
+def test_documents_without_an_id_are_kept_and_hide_no_copies(spark):
+    docs = documents(spark, ["one and the same text " * 9] * 4 + ["another text"]).withColumn("doc_id", F.when(F.col("doc_id") != 2, F.col("doc_id")))
+    got = minmax_dedup.near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got if r.doc_id is not None) == [(0, 0, True), (1, 0, False), (3, 0, False), (4, 4, True)]
+    assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in left) == [-1, 0, 4]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert minmax_dedup.near_duplicates(documents(spark, ["x"]).where("false")).count() == 0
 
