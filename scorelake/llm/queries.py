@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.llm import minmax_dedup, quality_model, quality_rules, sentencepiece_codec, source_mixing, toxicity, url_filter, vector_dedup, warc
+from scorelake.llm import fill_in_middle, minmax_dedup, quality_model, quality_rules, sentencepiece_codec, source_mixing, toxicity, url_filter, vector_dedup, warc
 from scorelake.llm.stages import table
 
 
@@ -60,3 +60,10 @@ def embedding_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
 def warc_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as found in archives that were written, normalised and read again."""
     return warc.archive_pages(table(spark, folder, "pages")).drop("url", "archive", "offset")
+
+
+def fill_in_middle_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document reordered for fill-in-the-middle training, as digests of the new text and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents"), ["doc_id"])
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
