@@ -14,6 +14,7 @@ from scorelake.operators import dedupe as DD
 from scorelake.operators import discovery as D
 from scorelake.operators import instances as I
 from scorelake.operators import normalize as N
+from scorelake.operators import ratings as RT
 from scorelake.operators import registry as G
 from scorelake.operators import reports
 from scorelake.operators import store as S
@@ -276,12 +277,12 @@ def model_map(t: Landing) -> DataFrame:
 
 
 def busiest_canonical_name(cm: DataFrame) -> str | None:
-    """The canonical evaluation reported by the most sources (ties by name)."""
+    """The canonical evaluation reported by the most sources; ties by the smaller name."""
     row = (
         cm.filter(F.col("canonical_name").isNotNull())
         .groupBy("canonical_name")
-        .agg(F.count_distinct("source").alias("n"), F.count("*").alias("rows"))
-        .orderBy(F.desc("n"), F.desc("rows"), "canonical_name")
+        .agg(F.count_distinct("source").alias("n"))
+        .orderBy(F.desc("n"), "canonical_name")
         .first()
     )
     return row[0] if row else None
@@ -290,25 +291,37 @@ def busiest_canonical_name(cm: DataFrame) -> str | None:
 def ranking_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing.shared(spark, folder)
     cm = canonical(t)
-    return N.ranking_comparison(cm, model_map(t), t.metric_registry, busiest_canonical_name(cm))
+    return N.ranking_comparison(cm, model_map(t), busiest_canonical_name(cm))
 
 
 def rank_flips_job(spark: SparkSession, folder: str, top_n: int | None = None) -> DataFrame:
     """Flips between the two sources that rank the most shared models on the busiest canonical evaluation."""
     t = Landing.shared(spark, folder)
     cm = canonical(t)
-    ranks = N.ranking_comparison(cm, model_map(t), t.metric_registry, busiest_canonical_name(cm))
+    ranks = N.ranking_comparison(cm, model_map(t), busiest_canonical_name(cm))
     top = ranks.groupBy("source").count().orderBy(F.desc("count"), "source").limit(2).collect()
     if len(top) < 2:
         return N.rank_flips(ranks, "", "", top_n)
     return N.rank_flips(ranks, top[0][0], top[1][0], top_n)
 
 
+def model_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One rating per canonical model from all its comparisons within shared evaluations."""
+    t = Landing.shared(spark, folder)
+    return RT.model_ratings(t.materialize(N.canonical_model_values(N.model_values(canonical(t)), model_map(t)), "canonical_values"))
+
+
 def model_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing.shared(spark, folder)
     return N.model_correlations(N.percentile_scores(N.model_values(canonical(t))))
 
 
+def evaluation_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which evaluations agree on the models they share."""
+    t = Landing.shared(spark, folder)
+    return N.evaluation_correlations(N.percentile_scores(N.model_values(canonical(t))))
+
+
 def score_history_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing.shared(spark, folder)
     return N.score_history(canonical(t), t.runs)
@@ -555,8 +568,7 @@ def cross_source_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
     cm_runs = canonical(t)
     cm_boards = G.canonical_metrics(board_metrics, board_runs, t.metric_registry)
     cm = cm_runs.unionByName(cm_boards)
-    name = busiest_canonical_name(cm)
-    return N.cross_source_leaderboard(cm, model_map(t), N.registry_direction(t.metric_registry, name), name)
+    return N.cross_source_leaderboard(cm, model_map(t), busiest_canonical_name(cm))
 
 
 def stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
