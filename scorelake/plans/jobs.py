@@ -571,17 +571,28 @@ def cross_source_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
     return N.cross_source_leaderboard(cm, model_map(t), busiest_canonical_name(cm))
 
 
-def stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream both landed tables through the continuous ingest until everything landed is processed."""
-    t = Landing(spark, folder)
-    q = ST.start_stream_ingest(
-        spark,
-        (folder, "run_lines.parquet"),
-        (folder, "sample_lines.parquet"),
-        f"{t.work_dir}/stream_store",
-        f"{t.work_dir}/stream_checkpoint",
-    )
+def streamed_store(spark: SparkSession, folder: str) -> str:
+    """Stream both landed tables through the continuous ingest until everything landed is processed; returns the store's folder."""
+    root = Landing(spark, folder).work_dir
+    q = ST.start_stream_ingest(spark, (folder, "run_lines.parquet"), (folder, "sample_lines.parquet"), f"{root}/stream_store", f"{root}/stream_checkpoint")
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"stream ingest failed: {q.exception()}")
-    return ST.run_winners(f"{t.work_dir}/stream_store", spark)
+    return f"{root}/stream_store"
+
+
+def stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The winning record of each run after streaming all landed lines."""
+    return ST.run_winners(streamed_store(spark, folder), spark)
+
+
+def stream_ingest_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The metric table after streaming all landed lines, with the run line that each row comes from."""
+    return ST.stored_table(spark, streamed_store(spark, folder), "evaluation_metrics").select(
+        "evaluation_id", "metric_index", "evaluation_name", "evaluation_result_id", "name_join_id", "result_join_id", "lower_is_better", "score", "winning_line_id")
+
+
+def stream_ingest_instances_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The instance table after streaming all landed lines."""
+    return ST.stored_table(spark, streamed_store(spark, folder), "instance_evaluations").select(
+        *I.KEY, "original_evaluation_id", "evaluation_id_validation_status", "evaluation_name", "model_id", "score", "is_correct", "ingest_source_path")

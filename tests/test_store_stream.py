@@ -92,28 +92,73 @@ def test_stream_equals_batch_after_restart(spark, tiny):
     got = sorted(tuple(r) for r in ST.run_winners(f"{root}/store", spark).collect())
     want = sorted(tuple(r) for r in ST.batch_policy_winners(runs).collect())
     assert got == want
+    metrics = R.explode_metrics(R.with_record(ST.policy_winners(ST.with_retrieved_at(R.accepted_records(R.parse_run_lines(runs))))))
+    fields = ["evaluation_id", "metric_index", "evaluation_name", "score"]
+    assert sorted(map(str, ST.stored_table(spark, f"{root}/store", "evaluation_metrics").select(*fields).collect())) == sorted(map(str, metrics.select(*fields).collect()))
     winners = ST.policy_winners(ST.with_retrieved_at(R.accepted_records(R.parse_run_lines(runs))))
     links = I.sample_file_links(samples, R.extract_runs(R.with_record(winners)))
     table = I.instance_table(I.link_instances(I.instance_records(I.parse_sample_lines(samples)), links))
-    assert instance_rows(S.TableStore(spark, f"{root}/store").read("instance_evaluations")) == instance_rows(table)
+    assert instance_rows(ST.stored_table(spark, f"{root}/store", "instance_evaluations")) == instance_rows(table)
 
 
 def instance_rows(df):
     return sorted(tuple(r) for r in df.select("line_id", *I.KEY, "evaluation_id_validation_status").collect())
 
 
-def test_stream_keeps_samples_that_land_before_their_run(spark, tmp_path):
-    # Made-up lines: the sample names no run; the run that names its file lands one micro-batch later.
-    at = dt.datetime(2025, 1, 1)
-    run = '{"evaluation_id": "A", "model_info": {"id": "m"}, "detailed_evaluation_results": {"file_path": "s/f1.jsonl"}}'
-    sample = '{"sample_id": "1", "evaluation_name": "e", "model_id": "m"}'
+AT = dt.datetime(2025, 1, 1)
+
+
+def run_line(line_id, eid, path, day):
+    """A made-up run record that names a sample file."""
+    text = '{"evaluation_id": "%s", "retrieved_timestamp": "%d", "model_info": {"id": "m"}, "detailed_evaluation_results": {"file_path": "%s"}}' % (eid, day, path)
+    return (line_id, "r.jsonl", line_id, day, AT + dt.timedelta(day), text, ST.RUN_KIND)
+
+
+def sample_line(line_id, path, day, own=None, sample="1"):
+    """A made-up sample, with or without a run id of its own."""
+    text = '{"sample_id": "%s", "evaluation_name": "e", "model_id": "m"%s}' % (sample, "" if own is None else f', "evaluation_id": "{own}"')
+    return (line_id, path, line_id, day, AT + dt.timedelta(day), text, ST.SAMPLE_KIND)
+
+
+def test_stream_follows_links_that_come_and_go(spark, tmp_path):
+    steps = [
+        [sample_line(1, "x/f1.jsonl", 1), sample_line(2, "x/f2.jsonl", 1, "wrong"), sample_line(3, "x/f3.jsonl", 1, "A")],
+        [run_line(10, "A", "s/f1.jsonl", 2)],  # line 1 had no id and now belongs to A
+        [sample_line(4, "x/f4.jsonl", 3, "wrong"), run_line(11, "B", "s/f2.jsonl", 3)],  # line 2 moves from 'wrong' to B
+        [run_line(12, "C", "s/f1.jsonl", 4)],  # two runs claim f1: line 1 has no id again
+        [run_line(13, "C", "s/f9.jsonl", 5), sample_line(5, "x/f4.jsonl", 5, "B", "2")],  # C lets go of f1
+        [sample_line(2, "x/f2.jsonl", 1, "wrong"), run_line(10, "A", "s/f1.jsonl", 2)],  # replayed lines
+        [run_line(14, "wrong", "s/f4.jsonl", 7)],
+    ]
+    schema = ST.LINE_SCHEMA + ", kind string"
+    store = S.BucketStore(spark, str(tmp_path / "store"), buckets=5)
+    seen = []
+    for number, step in enumerate(steps, 1):
+        seen += step
+        ST.apply_micro_batch(store, spark.createDataFrame(step, schema))
+        if number not in (3, 4, 5, 7):
+            continue
+        lines = spark.createDataFrame(list({r[0]: r for r in seen}.values()), schema)
+        runs, samples = (lines.where(F.col("kind") == k).drop("kind") for k in (ST.RUN_KIND, ST.SAMPLE_KIND))
+        table = R.extract_runs(R.with_record(ST.policy_winners(ST.with_retrieved_at(R.accepted_records(R.parse_run_lines(runs))))))
+        records = I.instance_records(I.parse_sample_lines(samples))
+        want = I.instance_table(I.link_instances(records, I.sample_file_links(records, table)))
+        got = store.rows("instance_evaluations")
+        assert ([] if got is None else instance_rows(got)) == instance_rows(want)
+
+
+def test_a_commit_leaves_other_buckets_alone(spark, tmp_path):
+    store = S.BucketStore(spark, str(tmp_path / "store"))
     schema = ST.LINE_SCHEMA + ", kind string"
-    store = S.TableStore(spark, str(tmp_path / "store"))
-    ST.apply_micro_batch(store, spark.createDataFrame([(1, "x/f1.jsonl", 1, 1, at, sample, ST.SAMPLE_KIND)], schema))
-    assert store.read("instance_evaluations").count() == 0
-    ST.apply_micro_batch(store, spark.createDataFrame([(2, "r.jsonl", 1, 2, at, run, ST.RUN_KIND)], schema))
-    (row,) = store.read("instance_evaluations").collect()
-    assert (row.evaluation_id, row.evaluation_id_validation_status) == ("A", I.FILLED)
+    first = [row for i in range(40) for row in (run_line(i, f"run {i}", f"s/f{i}.jsonl", 1), sample_line(100 + i, f"x/f{i}.jsonl", 1))]
+    ST.apply_micro_batch(store, spark.createDataFrame(first, schema))
+    before = store.places()
+    ST.apply_micro_batch(store, spark.createDataFrame([sample_line(200, "x/f7.jsonl", 2, None, "2")], schema))
+    changed = {name: 0 for name, _ in before}
+    for place, row in store.places().items():
+        changed[place[0]] += before.get(place) != row
+    assert changed == {"run_records": 0, "evaluation_runs": 0, "evaluation_metrics": 0, "file_claims": 1, "sample_records": 1, "placed_samples": 1, "instance_evaluations": 1}
+    assert store.rows("instance_evaluations").count() == 41
 
 
 def test_aggregate_lines_round_trip(spark, tiny):
