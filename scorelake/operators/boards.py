@@ -365,7 +365,7 @@ def assemble_records(inputs: DataFrame, scores: DataFrame, status: DataFrame) ->
     """Nest scores into one aggregate record per (file, model row) of boards that converted."""
     ok = status.filter(F.col("status") == "ok").select("source_key")
     meta = inputs.join(ok, "source_key").select(
-        "file_id", "source_key", "source_order", "path", "landed_at", "retrieved_at", "shape"
+        "file_id", "source_key", "source_order", "path", "landed_at", "shape"
     )
     s = scores.join(meta, "file_id")
     lo = F.when(F.col("bounds_fixed"), F.lit(0.0)).otherwise(F.least(F.lit(0.0), F.col("score")))
@@ -393,9 +393,9 @@ def assemble_records(inputs: DataFrame, scores: DataFrame, status: DataFrame) ->
             F.bround(lo, 6).alias("min_score"),
             F.bround(hi, 6).alias("max_score"),
         ).alias("metric_config"),
-        F.struct(F.col("score"), uncertainty.alias("uncertainty")).alias("score_details"),
+        F.struct(F.bround("score", 6).alias("score"), uncertainty.alias("uncertainty")).alias("score_details"),
     )
-    g = s.groupBy("file_id", "row_idx", "source_key", "source_order", "landed_at", "retrieved_at", "model_id").agg(
+    g = s.groupBy("file_id", "row_idx", "source_key", "source_order", "path", "landed_at", "model_id").agg(
         F.array_sort(F.collect_list(result)).alias("_results"),
         F.max("model_type").alias("model_type"),
     )
@@ -409,7 +409,7 @@ def assemble_records(inputs: DataFrame, scores: DataFrame, status: DataFrame) ->
     record = F.struct(
         F.lit(SCHEMA_VERSION).alias("schema_version"),
         F.col("evaluation_id"),
-        F.col("retrieved_at").alias("retrieved_timestamp"),
+        F.unix_timestamp("landed_at").cast("string").alias("retrieved_timestamp"),
         F.struct(
             F.col("source_key").alias("source_name"),
             F.lit(SOURCE_TYPE).alias("source_type"),
@@ -417,7 +417,7 @@ def assemble_records(inputs: DataFrame, scores: DataFrame, status: DataFrame) ->
         ).alias("source_metadata"),
         F.struct(F.lit(UNKNOWN_LIBRARY).alias("name"), F.lit(UNKNOWN_LIBRARY).alias("version")).alias("eval_library"),
         F.struct(
-            parts["model_name"].alias("name"),
+            F.when(parts["developer"] == "unknown", parts["model_name"]).otherwise(F.col("model_id")).alias("name"),
             F.col("model_id").alias("id"),
             parts["developer"].alias("developer"),
             F.lit("unknown").alias("inference_platform"),
@@ -433,12 +433,26 @@ def assemble_records(inputs: DataFrame, scores: DataFrame, status: DataFrame) ->
         "source_order",
         "file_id",
         "row_idx",
+        "path",
+        "landed_at",
         "model_id",
         F.size("_results").alias("result_count"),
         F.to_json(record).alias("line"),
     )
 
 
+def record_fields(records: DataFrame) -> DataFrame:
+    """Each record with its JSON line and what a reader finds in it: model, names, scores and directions in their order."""
+    v = F.col("v")
+    results = F.try_variant_get(v, "$.evaluation_results", "array<variant>")
+    each = lambda read, path: F.transform(results, lambda r: read(r, path))
+    return records.withColumn("v", V.parse(F.col("line"))).select(
+        "evaluation_id", "file_id", "line", V.get_str(v, "$.model_info.id").alias("model_id"), V.get_str(v, "$.model_info.name").alias("model_name"),
+        each(V.get_str, "$.evaluation_name").alias("evaluation_names"), each(V.get_double, "$.score_details.score").alias("scores"),
+        each(lambda r, path: F.try_variant_get(r, path, "boolean"), "$.metric_config.lower_is_better").alias("lower_is_better"),
+    )
+
+
 def board_sample(records: DataFrame, sources: DataFrame, target_rows: int = 200, min_per_source: int = 10, seed: int = 42) -> DataFrame:
     """Exactly min(target, total) records: one per source first, then per-source minimums in source order,
     then a uniform seeded draw from the rest. Choice inside a source follows a seeded hash.

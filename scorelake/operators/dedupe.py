@@ -15,12 +15,17 @@ VOLATILE_FIELDS = ["evaluation_id", "retrieved_timestamp", "detailed_evaluation_
 
 
 def content_identity(v: Column) -> Column:
-    """The run fingerprint when one is given, else a hash of the record by value.
+    """The run fingerprint when one is given, else a hash of the record by value."""
+    fingerprint = text.blank_to_null(V.get_str(v, "$.dedupe_identity.run_fingerprint"))
+    return F.coalesce(F.concat(F.lit("fp:"), fingerprint), F.concat(F.lit("sha256:"), content_hash(v)))
+
+
+def content_hash(v: Column) -> Column:
+    """A hash of the record by value.
 
     By value means: all top-level fields except the volatile ones, each as canonical JSON (keys sorted at
     every depth). A list of evaluation_results is compared as a multiset (its elements sorted).
     """
-    fingerprint = text.blank_to_null(V.get_str(v, "$.dedupe_identity.run_fingerprint"))
     fields = F.try_variant_get(v, "$", "map<string,variant>")
     result_list = lambda k, x: (k == "evaluation_results") & V.json_type(x).startswith("ARRAY<")
     kept = F.map_filter(fields, lambda k, x: ~k.isin(*VOLATILE_FIELDS) & ~result_list(k, x))
@@ -28,11 +33,10 @@ def content_identity(v: Column) -> Column:
     results = F.array_sort(
         F.transform(F.try_variant_get(v, "$.evaluation_results", "array<variant>"), lambda x: F.to_json(x))
     )
-    by_value = F.sha2(
+    return F.sha2(
         F.concat_ws("\n", F.array_join(rest, "\n"), F.lit("results:"), F.coalesce(F.array_join(results, "\n"), F.lit("-"))),
         256,
     )
-    return F.coalesce(F.concat(F.lit("fp:"), fingerprint), F.concat(F.lit("sha256:"), by_value))
 
 
 def dedupe_runs(winners: DataFrame) -> DataFrame:
@@ -57,9 +61,10 @@ def quarantine_conflicts(accepted: DataFrame) -> DataFrame:
     """Records that reuse a run id already stored with different content.
 
     The first record of each id (arrival order) is the stored one; a later record with the same content
-    is a duplicate and dropped, one with different content is set aside with the stored record's line id.
+    is a duplicate and dropped, one with different content is set aside with the stored record's line id. Content is
+    compared by value: a copy that keeps its fingerprint but changes a score is a conflict.
     """
-    rec = R.with_record(accepted).withColumn("_identity", content_identity(F.col("v"))).select(
+    rec = R.with_record(accepted).withColumn("_identity", content_hash(F.col("v"))).select(
         "line_id", "evaluation_id", "_identity", "landed_at", "file_path", "line_no"
     )
     first = rec.groupBy("evaluation_id").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions import keys, text
 from scorelake.functions import variant as V
+from scorelake.functions.times import parse_timestamp
 
 # Reject reasons, in the order they are tested.
 BLANK_LINE = "blank_line"
@@ -233,6 +234,19 @@ def explode_metrics(records: DataFrame, keep: list[str] | None = None) -> DataFr
     return base.select(*[c.alias(n) for n, c in cols.items()], *keep)
 
 
+def metrics_with_times(records: DataFrame) -> DataFrame:
+    """The metric table with its run's source, model and typed times on every row, so that readers need no join for them."""
+    v = F.col("v")
+    of_run = {
+        "source_name": V.get_str(v, "$.source_metadata.source_name"),
+        "retrieved_at": parse_timestamp(V.get_str(v, "$.retrieved_timestamp")),
+        "evaluation_timestamp": parse_timestamp(V.get_str(v, "$.evaluation_timestamp")),
+        "ingested_at": F.col("landed_at"),
+    }
+    metrics = explode_metrics(records.withColumns(of_run), ["model_id", *of_run])
+    return metrics.withColumn("result_evaluation_timestamp", parse_timestamp(F.col("result_evaluation_timestamp")))
+
+
 def aggregate_ingest_report(parsed: DataFrame) -> DataFrame:
     """Runs and usable results accepted, counted before replace-by-id, and lines rejected; one pass."""
     accepted = F.col("reject_reason").isNull()

@@ -44,14 +44,14 @@ class BoardRun:
         return B.board_sample(self.records, self.t.board_sources, target_rows, min_per_source, seed)
 
     def as_landed_lines(self) -> DataFrame:
-        """The converted records as landed run lines, so they can go through the same run ingest."""
+        """The converted records as landed run lines, so they can go through the same run ingest. Their line ids are negative."""
         from pyspark.sql import functions as F
 
         return self.records.select(
-            (F.shiftleft("file_id", 32) + F.col("row_idx")).alias("line_id"),
-            F.concat(F.lit("boards/"), F.col("source_key")).alias("file_path"),
-            (F.col("row_idx") + 1).alias("line_no"),
+            (-1 - F.shiftleft("file_id", 32) - F.col("row_idx")).alias("line_id"),
+            F.col("path").alias("file_path"),
+            F.col("row_idx").alias("line_no"),
             F.lit(0).alias("batch"),
-            F.current_timestamp().alias("landed_at"),
+            "landed_at",
             "line",
         )

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.operators import aliases as A
 from scorelake.operators import boards as BO
 from scorelake.operators import dedupe as DD
 from scorelake.operators import discovery as D
 from scorelake.operators import instances as I
 from scorelake.operators import normalize as N
+from scorelake.operators import questions as Q
 from scorelake.operators import ratings as RT
 from scorelake.operators import registry as G
 from scorelake.operators import reports
@@ -224,6 +226,18 @@ def latency_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return U.latency_quantiles(Landing.shared(spark, folder).instances)
 
 
+def item_difficulty_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Models, accuracy and discrimination of every test question."""
+    t = Landing.shared(spark, folder)
+    return Q.item_difficulty(t.materialize(Q.question_marks(t.instances), "question_marks"))
+
+
+def metric_drilldown_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The scored samples behind every reported metric, with question and response."""
+    t = Landing.shared(spark, folder)
+    return Q.metric_drilldown(t.metrics, t.instances)
+
+
 # Registry, normalization and comparisons.
 
 
@@ -240,6 +254,12 @@ def canonical_models_job(spark: SparkSession, folder: str) -> DataFrame:
     return G.canonical_models(t.runs, t.model_aliases).select("evaluation_id", "model_id", "canonical_model_id", "aliased")
 
 
+def propose_model_aliases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Model ids of runs and leaderboards that may be other spellings of a known model."""
+    t = Landing.shared(spark, folder)
+    return A.propose_aliases(t.runs.select("model_id").unionAll(t.boards.records.select("model_id")), t.model_aliases)
+
+
 def percentile_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing.shared(spark, folder)
     return N.percentile_scores(N.model_values(canonical(t))).drop("lower_is_better")
@@ -384,7 +404,7 @@ def summary_board_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     return BO.summary_board_scores(b.inputs, BO.summary_file_selection(b.inputs))
 
 
-def ingest_boards_job(spark: SparkSession, folder: str) -> DataFrame:
+def written_board_records(spark: SparkSession, folder: str) -> DataFrame:
     """Convert every snapshot; the records are written as JSON lines next to the run's other outputs, with a report by board.
 
     Boards that cannot be parsed are reported and skipped; if no record at all converts, the job fails.
@@ -395,7 +415,17 @@ def ingest_boards_job(spark: SparkSession, folder: str) -> DataFrame:
     if b.records.isEmpty():
         raise ValueError("no leaderboard snapshot gave a record")
     b.records.select("line").write.text(f"{t.work_dir}/board_records_jsonl")
-    return b.records.select("evaluation_id", "source_key", "file_id", "model_id", "result_count")
+    return b.records
+
+
+def ingest_boards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert every leaderboard snapshot to run records and write them."""
+    return written_board_records(spark, folder).select("evaluation_id", "source_key", "file_id", "model_id", "result_count")
+
+
+def board_record_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert every leaderboard snapshot, write the records, and return their lines with what a reader finds in them."""
+    return BO.record_fields(written_board_records(spark, folder))
 
 
 def board_sample_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,6 +460,30 @@ def ingest_aggregates_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def build_serving_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load run lines and converted leaderboards in one order of arrival; every metric carries its source, model and typed times.
+
+    Lines set aside, the status of each board and the counters of the load are written beside the store.
+    """
+    t = Landing(spark, folder)
+    b = BoardRun(t)
+    lines = t.run_lines.select("line_id", "file_path", "line_no", "batch", "landed_at", "line").unionByName(b.as_landed_lines())
+    parsed = t.materialize(R.parse_run_lines(t.spread(lines)), "parsed_lines")
+    winners = t.materialize(R.last_per_key(R.accepted_records(parsed), ["evaluation_id"], R.arrival()), "winning_records")
+    runs = R.extract_runs(R.with_record(winners))
+    store = S.TableStore(spark, f"{t.work_dir}/store")
+    store.commit({
+        "evaluation_runs": runs.join(D.run_timestamps(runs).drop("ingested_at").withColumnRenamed("evaluation_timestamp", "evaluated_at"), "evaluation_id"),
+        "evaluation_metrics": R.metrics_with_times(R.with_record(winners)),
+    })
+    t.materialize(R.run_rejects(parsed), "rejects")
+    t.materialize(BO.conversion_report(b.status, b.records), "board_report")
+    t.materialize(R.aggregate_ingest_report(parsed), "load_report")
+    return store.read("evaluation_metrics").select(
+        "evaluation_id", "metric_index", "source_name", "model_id", "evaluation_name", "score",
+        "retrieved_at", "evaluation_timestamp", "result_evaluation_timestamp", "ingested_at")
+
+
 def ingest_instances_job(spark: SparkSession, folder: str) -> DataFrame:
     """Link, validate or repair, keep the last row per key, and commit the instance table to a store; counters by file are written beside it."""
     t = Landing(spark, folder)
@@ -463,26 +517,16 @@ def upsert_instances_by_batch_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def relink_instances_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Samples stored before their run landed that now link to it; the instance table is committed with all links of today.
+    """Samples that landed before their run and now link to it; the instance table is committed with all links of today.
 
     The table is derived from all sample records again: a later run can also complete a sample that had no run id, or
     take away a link that was once unique.
     """
     t = Landing(spark, folder)
-    intervals = S.run_claim_intervals(t.accepted_runs)
-    links_then = S.as_of_links(t.sample_lines, intervals)
-    linked_then = I.link_instances(t.instance_records.join(links_then.select("batch", "file_path").distinct(), ["batch", "file_path"]), links_then)
-    stored = t.materialize(I.instance_table(linked_then), "instances_as_landed")
-    relinked = t.materialize(S.relink(stored, t.links), "relinked")
     store = S.TableStore(spark, f"{t.work_dir}/store")
     store.commit({"instance_evaluations": I.instance_table(t.linked_instances)})
-    return relinked.select(
-        "old_evaluation_id",
-        "sample_id",
-        "result_join_id",
-        F.col("evaluation_id").alias("new_evaluation_id"),
-        F.col("evaluation_id_validation_status").alias("new_status"),
-    )
+    links_then = S.as_of_links(t.sample_lines, S.run_claim_intervals(t.accepted_runs))
+    return S.relinked(store.read("instance_evaluations"), links_then)
 
 
 def landing_quality_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -562,8 +606,8 @@ def cross_source_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
     """Leaderboard on the canonical evaluation reported by the most sources, over runs and converted boards."""
     t = Landing.shared(spark, folder)
     b = t.boards
-    board_records = R.winning_records(R.accepted_records(R.parse_run_lines(b.as_landed_lines())))
-    board_runs = R.extract_runs(board_records)
+    board_records = R.with_record(R.accepted_records(R.parse_run_lines(b.as_landed_lines())))
+    board_runs = R.extract_runs(board_records).dropDuplicates(["evaluation_id"])  # repeated records count, their run joins once
     board_metrics = R.explode_metrics(board_records)
     cm_runs = canonical(t)
     cm_boards = G.canonical_metrics(board_metrics, board_runs, t.metric_registry)

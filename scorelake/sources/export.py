@@ -31,10 +31,15 @@ def path_part(c: Column, default: str) -> Column:
     return text.slug(c, "_", False, default)
 
 
+def benchmark_of(evaluation_id: Column) -> Column:
+    """The benchmark that a run id begins with."""
+    first = F.substring_index(evaluation_id, "/", 1)
+    return path_part(F.when(first != "", first), "unknown_benchmark")
+
+
 def datastore_layout(runs: DataFrame) -> DataFrame:
     """Benchmark, developer, model and file names of every run in a datastore tree."""
     eid, mid = F.col("evaluation_id"), F.col("model_id")
-    bench = F.substring_index(eid, "/", 1)
     has = mid.contains("/")
     dev = F.when(has, F.substring_index(mid, "/", 1)).otherwise(F.lit("unknown_developer"))
     model = F.when(has, F.regexp_extract(mid, r"(?s)^[^/]*/(.*)$", 1)).otherwise(mid)
@@ -46,7 +51,7 @@ def datastore_layout(runs: DataFrame) -> DataFrame:
     out = runs.select(
         "evaluation_id",
         "raw_json",
-        path_part(F.when(bench != "", bench), "unknown_benchmark").alias("benchmark"),
+        benchmark_of(eid).alias("benchmark"),
         path_part(F.when(dev != "", dev), "unknown_developer").alias("developer"),
         path_part(F.when(model != "", model), "unknown_model").alias("model"),
         uuid.alias("uuid"),
