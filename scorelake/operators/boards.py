@@ -441,6 +441,24 @@ def assemble_records(inputs: DataFrame, scores: DataFrame, status: DataFrame) ->
     )
 
 
+def board_changes(inputs: DataFrame, scores: DataFrame, status: DataFrame) -> DataFrame:
+    """What each snapshot changed against the one before it: models that entered or left, and revised scores.
+
+    Several scores of one model and name in a snapshot count as their mean. Each score meets, as the old one, the
+    scores of the next snapshot, so a board's history is never gathered. Boards of one file per model have no snapshots.
+    """
+    w = Window.partitionBy("source_key").orderBy("landed_at", "file_id")
+    files = inputs.filter(F.col("shape") != "summary_files").join(status.filter("status = 'ok'").select("source_key"), "source_key", "left_semi")
+    files = files.select("source_key", "file_id", "landed_at", F.lead("file_id").over(w).alias("next_file"))
+    key = ["file_id", "model_id", "evaluation_name"]
+    new = scores.groupBy(*key).agg(F.avg(F.bround("score", 6)).alias("new_score"))
+    old = new.join(files.filter(F.col("next_file").isNotNull()), "file_id").select(F.col("next_file").alias("file_id"), *key[1:], F.col("new_score").alias("old_score"))
+    both = new.unionByName(old, allowMissingColumns=True).groupBy(*key).agg(F.max("old_score").alias("old_score"), F.max("new_score").alias("new_score"))
+    change = F.when(F.col("old_score").isNull(), "entered").when(F.col("new_score").isNull(), "left").when(F.abs(F.col("new_score") - F.col("old_score")) > 1e-9, "changed")
+    found = both.withColumn("change", change).filter(F.col("change").isNotNull())
+    return found.join(files, "file_id").select("source_key", "file_id", "landed_at", *key[1:], "change", "old_score", "new_score")
+
+
 def record_fields(records: DataFrame) -> DataFrame:
     """Each record with its JSON line and what a reader finds in it: model, names, scores and directions in their order."""
     v = F.col("v")

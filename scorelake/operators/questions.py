@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions import variant as V
@@ -17,10 +17,29 @@ def trusted(instances: DataFrame) -> DataFrame:
     return instances.filter(F.col("evaluation_id_validation_status").isin(*I.TRUSTED_STATUSES))
 
 
-def question_marks(instances: DataFrame) -> DataFrame:
-    """Each model's mark on each question of a test: the share of its trusted samples there that are correct."""
+def question_marks(instances: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Each model's mark on each question of a test: the share of its trusted samples there that are correct.
+
+    ``by`` names further columns, such as evaluation_id for a mark in each run.
+    """
     rows = trusted(instances).filter(F.col("is_correct").isNotNull()).withColumn("benchmark", benchmark_of(F.col("evaluation_id")))
-    return rows.groupBy(*TEST, "sample_id", "model_id").agg(F.avg(F.col("is_correct").cast("double")).alias("mark"))
+    return rows.groupBy(*TEST, "sample_id", "model_id", *(by or [])).agg(F.avg(F.col("is_correct").cast("double")).alias("mark"))
+
+
+def question_regressions(marks: DataFrame, times: DataFrame) -> DataFrame:
+    """Questions that a model answered worse or better than in its latest earlier run with a mark on them.
+
+    ``marks`` has a mark for each run, ``times`` the typed times of runs. A run counts by its evaluation time, else by the time it was retrieved.
+    """
+    dated = times.select("evaluation_id", F.coalesce("evaluation_timestamp", "retrieved_at").alias("_at")).filter(F.col("_at").isNotNull())
+    earlier = Window.partitionBy(*TEST, "sample_id", "model_id").orderBy("_at", "evaluation_id")
+    before = F.lag(F.struct("evaluation_id", "mark")).over(earlier)
+    rows = marks.join(dated, "evaluation_id").withColumn("_before", before).filter(F.col("mark") != F.col("_before.mark"))
+    return rows.select(
+        "evaluation_id", "name_join_id", "sample_id", "model_id", F.col("_before.evaluation_id").alias("previous_evaluation_id"),
+        F.when(F.col("mark") < F.col("_before.mark"), "worse").otherwise("better").alias("change"),
+        F.col("_before.mark").alias("old_mark"), F.col("mark").alias("new_mark"),
+    )
 
 
 def item_difficulty(marks: DataFrame) -> DataFrame:

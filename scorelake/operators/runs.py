@@ -7,7 +7,7 @@ with the same run id the last to arrive wins and replaces the run and all of its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions import keys, text
@@ -234,6 +234,25 @@ def explode_metrics(records: DataFrame, keep: list[str] | None = None) -> DataFr
     return base.select(*[c.alias(n) for n, c in cols.items()], *keep)
 
 
+def metric_versions(accepted: DataFrame) -> DataFrame:
+    """Every state a metric has been in, from `valid_from` until before `valid_to` (NULL while it lasts).
+
+    A run's states are the last records to land at each moment. States of a metric that follow each other without a change are
+    one row; a metric that a later record lacks ends there.
+    """
+    run = Window.partitionBy("evaluation_id").orderBy("landed_at")
+    states = last_per_key(accepted, ["evaluation_id", "landed_at"], arrival()).withColumns(
+        {"state": F.row_number().over(run), "valid_from": F.col("landed_at"), "valid_to": F.lead("landed_at").over(run)})
+    records = with_record(states).withColumn("source_name", V.get_str(F.col("v"), "$.source_metadata.source_name"))
+    value = ["source_name", "model_id", "evaluation_name", "lower_is_better", "score"]
+    metrics = explode_metrics(records, ["source_name", "model_id", "state", "valid_from", "valid_to"])
+    metric = Window.partitionBy("evaluation_id", "metric_index").orderBy("state")
+    same = F.struct((F.col("state") - 1).alias("state"), *value).eqNullSafe(F.lag(F.struct("state", *value)).over(metric))
+    periods = metrics.withColumn("starts", (~same).cast("int")).withColumn("period", F.sum("starts").over(metric))
+    return periods.groupBy("evaluation_id", "metric_index", *value, "period").agg(
+        F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "state").alias("valid_to")).drop("period")
+
+
 def metrics_with_times(records: DataFrame) -> DataFrame:
     """The metric table with its run's source, model and typed times on every row, so that readers need no join for them."""
     v = F.col("v")

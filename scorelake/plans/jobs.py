@@ -232,6 +232,12 @@ def item_difficulty_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.item_difficulty(t.materialize(Q.question_marks(t.instances), "question_marks"))
 
 
+def question_regressions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each run of a model got worse or better at than the run before."""
+    t = Landing.shared(spark, folder)
+    return Q.question_regressions(Q.question_marks(t.instances, ["evaluation_id"]), D.run_timestamps(t.runs))
+
+
 def metric_drilldown_job(spark: SparkSession, folder: str) -> DataFrame:
     """The scored samples behind every reported metric, with question and response."""
     t = Landing.shared(spark, folder)
@@ -428,6 +434,12 @@ def board_record_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return BO.record_fields(written_board_records(spark, folder))
 
 
+def board_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each leaderboard snapshot changed."""
+    b = Landing.shared(spark, folder).boards
+    return BO.board_changes(b.inputs, b.scores, b.status)
+
+
 def board_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     return Landing.shared(spark, folder).boards.sample()
 
@@ -460,6 +472,12 @@ def ingest_aggregates_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def metric_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of the metric table and return it."""
+    t = Landing(spark, folder)
+    return t.materialize(R.metric_versions(t.accepted_runs), "metric_versions")
+
+
 def build_serving_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load run lines and converted leaderboards in one order of arrival; every metric carries its source, model and typed times.
 

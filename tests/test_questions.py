@@ -145,3 +145,61 @@ def test_a_changed_score_is_a_conflict_despite_its_fingerprint(spark):
     runs = spark.createDataFrame([run_line(1, "A", 1, result(1), **same), run_line(2, "A", 2, result(1), **same), run_line(3, "A", 3, result(2), **same)], LINES)
     accepted = Landing(spark, None, frames={"run_lines": runs}).accepted_runs
     assert [tuple(r) for r in dedupe.quarantine_conflicts(accepted).collect()] == [(3, "A", 1)]
+
+
+def test_regressions_compare_with_the_latest_run_that_asked(spark):
+    rows = [sample(1, "b/1", correct=True), sample(2, "b/3", correct=False), sample(3, "b/2", question="2"), sample(4, "b/4", correct=False), sample(5, "b/5", correct=True),
+            sample(6, "b/5", correct=False), sample(7, "b/0", correct=True), sample(8, "b/3", model="other", correct=True), sample(9, "c/3", correct=True)]
+    at = lambda day: dt.datetime(2024, 1, day)
+    times = spark.createDataFrame([("b/1", at(1), None), ("b/2", at(2), None), ("b/3", at(9), at(3)), ("b/4", at(3), None), ("b/5", at(5), None), ("b/0", None, None), ("c/3", at(4), None)],
+                                  "evaluation_id string, retrieved_at timestamp, evaluation_timestamp timestamp")
+    got = Q.question_regressions(Q.question_marks(spark.createDataFrame(rows, SAMPLE), ["evaluation_id"]), times).collect()
+    assert sorted((r.evaluation_id, r.model_id, r.previous_evaluation_id, r.change, r.old_mark, r.new_mark) for r in got) == [
+        ("b/3", "m", "b/1", "worse", 1.0, 0.0), ("b/5", "m", "b/4", "better", 0.0, 0.5)]
+
+
+def test_metric_history_rebuilds_the_table_of_any_moment(spark):
+    rng = random.Random(6)
+    lines = []
+    for i in range(60):
+        results = [{"evaluation_name": "n", "score_details": {"score": rng.choice([0.1, 0.2, "nan"])}} for _ in range(rng.randrange(3))]
+        day = rng.randrange(1, 12)
+        lines.append((i, f"f{rng.randrange(3)}", i, day, dt.datetime(2024, 1, day), json.dumps({"evaluation_id": rng.choice("AB"), "model_info": {"id": rng.choice("mm n".split())}, "evaluation_results": results})))
+    accepted = Landing(spark, None, frames={"run_lines": spark.createDataFrame(lines, LINES)}).accepted_runs
+    rows = R.metric_versions(accepted).collect()
+    for day in range(0, 13):
+        moment, last = dt.datetime(2024, 1, day + 1), {}
+        for line in sorted((r for r in lines if r[4] <= moment), key=lambda r: (r[4], r[1], r[2])):
+            record = json.loads(line[5])
+            last[record["evaluation_id"]] = record
+        want = sorted((e, i, r["model_info"]["id"], str(float(x["score_details"]["score"]))) for e, r in last.items() for i, x in enumerate(r["evaluation_results"]))
+        got = sorted((r.evaluation_id, r.metric_index, r.model_id, str(r.score)) for r in rows if r.valid_from <= moment and (r.valid_to is None or moment < r.valid_to))
+        assert got == want
+    seen = {(r.evaluation_id, r.metric_index, r.valid_from): r for r in rows}
+    for r in rows:  # no period could have been longer
+        after = seen.get((r.evaluation_id, r.metric_index, r.valid_to))
+        assert r.valid_from != r.valid_to and (after is None or (after.model_id, str(after.score)) != (r.model_id, str(r.score)))
+
+
+def test_board_changes(spark):
+    texts = ["model,a,b\no/m,1,2\no/n,5,\no/n,7,\n", "model,a,b\no/m,1,3\n", "model,a,b\n", "model,a\no/m,4\n"]
+    b = board(spark, "wide_csv", *texts)
+    got = sorted((r.file_id, r.model_id, r.evaluation_name, r.change, r.old_score, r.new_score) for r in BO.board_changes(b.inputs, b.scores, b.status).collect())
+    assert got == [(0, "o/m", "a", "entered", None, 1.0), (0, "o/m", "b", "entered", None, 2.0), (0, "o/n", "a", "entered", None, 6.0), (1, "o/m", "b", "changed", 2.0, 3.0),
+                   (1, "o/n", "a", "left", 6.0, None), (2, "o/m", "a", "left", 1.0, None), (2, "o/m", "b", "left", 3.0, None), (3, "o/m", "a", "entered", None, 4.0)]
+
+
+def test_consistency_matches_sample_by_sample(spark):
+    from scorelake.operators.usage import aggregate_instance_consistency
+
+    rng = random.Random(9)
+    metrics = [(rng.choice("rstu"), i, rng.choice(["id1", "id2", None]), rng.choice(["name:a", "name:b", "name:c"]), rng.random(), rng.choice(["mean", "mean", "other"])) for i in range(10)]
+    rows = [(*sample(i, rng.choice("rstu"), rng.choice(["name:a", "name:b", "name:c", "name:d"]), rng.choice(["id1", "id2", "id3", None]))[:7], rng.choice([0.0, 1.0, None]), I.VALIDATED, i, "{}") for i in range(300)]
+    found = {}
+    for eid, name, rid, *_, score, _, _, _ in rows:
+        hits = [m for m in metrics if m[0] == eid and rid and m[2] == rid] or [m for m in metrics if m[0] == eid and m[3] == name]
+        if score is not None and len(hits) == 1:
+            found.setdefault(hits[0][1], []).append(score)
+    want = {m[1]: (len(found[m[1]]), pytest.approx(sum(found[m[1]]) / len(found[m[1]]))) for m in metrics if m[5] == "mean" and m[1] in found}
+    cm = spark.createDataFrame(metrics, "evaluation_id string, metric_index int, evaluation_result_id string, name_join_id string, score double, family string")
+    assert {r.metric_index: (r.samples, r.sample_mean) for r in aggregate_instance_consistency(cm, spark.createDataFrame(rows, SAMPLE)).collect()} == want and want
