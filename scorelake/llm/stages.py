@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,12 +47,12 @@ def append_from_text(docs: DataFrame, text: Column, keep: list[str], fields: str
     return slim.mapInArrow(run, schema)
 
 
-def labelled_sample(labels: DataFrame, id_col: str, label: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` ids of either label (0 or 1) with the label, the same ids at every call: (id, label).
+def labelled_sample(labels: DataFrame, id_col: str, label: str, per_class: int, top: int = 1) -> DataFrame:
+    """At most ``per_class`` ids of each label from 0 to ``top`` with the label, the same ids at every call: (id, label).
 
     An id with different labels is left out. The bound makes the result safe to broadcast.
     """
-    marks = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.min(label).alias("label"), F.max(label).alias("other"))
+    marks = labels.where(F.col(label).isin(*range(top + 1))).groupBy(F.col(id_col).alias("id")).agg(F.min(label).alias("label"), F.max(label).alias("other"))
     marks = marks.where("label = other").select("id", "label")
     pick = lambda k: marks.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(per_class)
-    return pick(0).unionAll(pick(1))
+    return reduce(DataFrame.unionAll, map(pick, range(top + 1)))

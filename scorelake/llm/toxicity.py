@@ -62,8 +62,8 @@ class _Strengths(dict):
         return value
 
 
-def standing_out(texts: list[np.ndarray], toxic: np.ndarray, least: int = 3) -> np.ndarray:
-    """Features found in toxic texts far more often than by chance, from each text's features and its label.
+def standing_out(texts: list[np.ndarray], toxic: np.ndarray, most: int, least: int = 3) -> np.ndarray:
+    """Features found in toxic texts far more often than by chance, from each text's features and its label; of many, the ``most`` that stand out furthest.
 
     The more features there are, the further the largest of them strays by chance: by sqrt(2 ln n) deviations.
     """
@@ -76,7 +76,31 @@ def standing_out(texts: list[np.ndarray], toxic: np.ndarray, least: int = 3) ->
     rest = np.where(other[at] == found, outside[at], 0) if len(other) else np.zeros(len(found))
     expected = (inside + rest) * toxic.mean()
     deviations = np.sqrt(2 * np.log(len(found) + len(other)))
-    return found[(inside >= least) & (inside - expected >= deviations * np.sqrt(expected * (1 - toxic.mean())))]
+    strength = (inside - expected) / np.sqrt(expected * (1 - toxic.mean()))
+    strength[inside < least] = 0
+    furthest = np.argsort(-strength, kind="stable")[:most]
+    return np.sort(found[furthest[strength[furthest] >= deviations]])
+
+
+def hits(texts: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """How often each text has each of the features ``chosen``, which are sorted."""
+    x = np.zeros((len(texts), len(chosen)), np.float32)
+    for i, t in enumerate(texts):
+        np.add.at(x[i], np.searchsorted(chosen, t[np.isin(t, chosen)]), 1)
+    return x
+
+
+def grades_of(texts: list[np.ndarray], toxic: np.ndarray, marks: int) -> np.ndarray:
+    """Grades 0 to 3 for texts that are only known as toxic or not: toxic ones in thirds by their marking words.
+
+    Each half of the texts is graded with words learned from the other half, so no text takes part in its own grade.
+    """
+    amount, half = np.zeros(len(texts)), np.arange(len(texts)) % 2
+    for h in (0, 1):
+        learned = standing_out([t for t, k in zip(texts, half) if k != h], toxic[half != h], marks)
+        amount[half == h] = hits([t for t, k in zip(texts, half) if k == h], learned).sum(1)
+    cuts = np.quantile(amount[toxic], [1 / 3, 2 / 3])
+    return np.where(toxic, 1 + (amount[:, None] > cuts[None, :]).sum(1), 0)
 
 
 def fit_ordinal(x: np.ndarray, grades: np.ndarray, row_weights: np.ndarray, steps: int = 400, rate: float = 0.05, ridge: float = 1e-4):
@@ -100,29 +124,24 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, row_weights: np.ndarray, step
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "toxic",
-                 per_class: int = 4000, marks: int = 2000) -> ToxicityModel:
+                 per_class: int = 4000, marks: int = 2000, top: int = 1) -> ToxicityModel:
     """Fit on at most ``per_class`` toxic and as many other labelled texts, with at most ``marks`` word features.
 
-    Labels say toxic or not. Toxic texts are graded 1 to 3 by how many marking words they hold, in thirds. Without
-    toxic labels, or without words that mark them, no text is toxic to the model.
+    Labels are grades from 0 (not toxic) to ``top``, with as many texts of each. If they only say toxic or not, toxic texts are
+    graded by marking words learned from other texts. Without toxic labels, or without words that mark them, no text is toxic to the model.
     """
-    sample = F.broadcast(labelled_sample(labels, id_col, label, per_class))
+    sample = F.broadcast(labelled_sample(labels, id_col, label, per_class, top))
     shown = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(sample, "id")
     distinct = lambda texts: [[[f for w in sorted(set(t.lower().split())) for f in word_features(w)] for t in texts]]
     rows = append_from_text(shown, F.col("text"), ["label"], "features array<int>", distinct).toArrow()
-    toxic = rows["label"].to_numpy().astype(bool)
+    labelled = rows["label"].to_numpy()
+    toxic = labelled > 0
     texts = [np.asarray(r.values, np.int64) for r in rows["features"]]
-    chosen = standing_out(texts, toxic)[:marks]
+    chosen = standing_out(texts, toxic, marks)
     if not len(chosen):
         return ToxicityModel({}, np.array([np.inf]))
-    x = np.zeros((len(texts), len(chosen)), np.float32)
-    for i, t in enumerate(texts):
-        hit = t[np.isin(t, chosen)]
-        np.add.at(x[i], np.searchsorted(chosen, hit), 1)
-    amount = x.sum(1)
-    cuts = np.quantile(amount[toxic], [1 / 3, 2 / 3])
-    grades = np.where(toxic, 1 + (amount[:, None] > cuts[None, :]).sum(1), 0)
-    grades = np.unique(grades, return_inverse=True)[1]
+    x = hits(texts, chosen)
+    grades = np.unique(labelled if top > 1 else grades_of(texts, toxic, marks), return_inverse=True)[1]
     weights, thresholds = fit_ordinal(x, grades, np.ones(len(x)))
     return ToxicityModel(dict(zip(chosen.tolist(), weights.tolist())), thresholds)
 
