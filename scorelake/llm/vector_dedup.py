@@ -206,8 +206,9 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str
     """Every row's id with ``n_links``, ``component_id`` and ``kept``.
 
     Vectors are linked at a cosine of at least ``least``. Vectors that are null, zero, or hold null, infinite or NaN parts
-    have no link. ``component_id`` is the smallest id reachable by links; ``kept`` holds for that id. Vectors are of one
-    length; ids are unique whole numbers. While an audit against all rows finds a recall below ``enough``, clusters widen.
+    have no link, nor have those of another length than most. ``component_id`` is the smallest id reachable by links; ``kept``
+    holds for that id. Ids are unique whole numbers; a row without one is kept and has no link. While an audit
+    against all rows finds a recall below ``enough``, clusters widen; if it stays below 0.9, the job fails.
     """
     raw = F.col(vector).cast("array<double>")
     ok = (F.size(raw) > 0) & F.forall(raw, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -216,13 +217,17 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
     listed = listed.withColumn("length", length).select("id", F.transform("v", lambda x: x / F.col("length")).alias("v"))
     listed = written(listed.withColumn("same", F.when(F.col("v").isNotNull(), F.sha2(F.to_json(F.struct("v")), 256))), "vectors")
-    classes = written(listed.where("v is not null").groupBy("same").agg(F.min(F.struct("id", "v")).alias("s"), F.count("*").alias("copies")), "vector-classes")
+    usual = listed.where("v is not null").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    listed = listed.withColumn("same", F.when(F.col("id").isNotNull() & (F.size("v") == (usual.n if usual else 0)), F.col("same")))
+    classes = written(listed.where("same is not null").groupBy("same").agg(F.min(F.struct("id", "v")).alias("s"), F.count("*").alias("copies")), "vector-classes")
     vectors = classes.select(F.col("s.id").alias("id"), F.col("s.v").alias("v"), "copies")
     overlap = 4
     links = written(vector_links(vectors, least, overlap), "vector-links")
-    while recall(vectors, links, least) < enough and overlap < 32:  # the audit asks for wider clusters
+    while (found := recall(vectors, links, least)) < enough and overlap < 32:  # the audit asks for wider clusters
         overlap *= 2
         links = written(vector_links(vectors, least, overlap), "vector-links")
+    if found < 0.9:
+        raise RuntimeError(f"the search finds only {found:.0%} of the links")
     counts = links.groupBy("id").agg(F.sum("others").alias("others"))
     components = connected_components(links.select(F.col("id").alias("a"), F.col("low").alias("b")))
     of_class = (
@@ -232,5 +237,5 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str
     return (
         listed.select("id", "same").join(of_class, "same", "left")
         .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-        .withColumn("kept", F.col(id_col) == F.col("component_id"))
+        .withColumn("kept", F.col(id_col).isNull() | (F.col(id_col) == F.col("component_id")))
     )
