@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.functions import variant as V
 from scorelake.operators.frames import broadcast_if_small
 from scorelake.session import written
 
@@ -59,7 +60,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     pattern = F.element_at(F.create_map(*[F.lit(x) for kv in TYPES.items() for x in kv]), F.col("type"))
     tools = schemas.groupBy("name").agg(F.collect_list(F.struct("parameter", F.concat(F.lit("^("), pattern, F.lit(")$")).alias("pattern"), "required")).alias("parameters"))
     tools = broadcast_if_small(tools)
-    given = calls.withColumn("value", F.try_parse_json("arguments"))
+    given = calls.withColumn("value", V.parse(F.col("arguments")))
     given = given.withColumn("fields", F.when(F.schema_of_variant("value").startswith("OBJECT"), F.expr("try_cast(value AS map<string, variant>)")))
     given = given.withColumn("kinds", F.transform_values("fields", lambda _, v: F.schema_of_variant(v)))
     linked = (

@@ -83,11 +83,11 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url:
     refer to it. A null payload is an empty one.
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
-    listed = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url).alias("url"), payload.alias("payload"))
-    marks = listed.select("id", F.sha1("payload").alias("sha"), F.length("payload").alias("size")).where(F.col("size") >= least)
+    listed = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url).alias("url"), payload.alias("payload"), F.sha1(payload).alias("sha"))
+    marks = listed.select("id", "sha", F.length("payload").alias("size")).where(F.col("size") >= least)
     marks = written(marks, "payload-digests")
     newest = marks.groupBy("sha", "size").agg(F.max("id").alias("response"))
-    refer = marks.join(newest, ["sha", "size"]).where("id != response").select("id", "response").distinct()
+    refer = marks.join(newest, ["sha", "size"]).where("id != response").select("id", "sha", "response").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_folder(folder)
@@ -102,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url:
             out.close()
             yield pa.record_batch({"archive": pa.array([name])})
 
-    return written(listed.join(refer, "id", "left").select("id", "url", "payload", "response").mapInArrow(run, "archive string"), "archives")
+    return written(listed.join(refer, ["id", "sha"], "left").select("id", "url", "payload", "response").mapInArrow(run, "archive string"), "archives")
 
 
 def normalise(archives: DataFrame, source: str, target: str) -> DataFrame:
