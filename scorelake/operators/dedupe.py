@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions import text
 from scorelake.functions import variant as V
 from scorelake.functions.times import parse_timestamp
+from scorelake.operators import instances as I
 from scorelake.operators import runs as R
 
 # Top-level fields that do not belong to a record's content.
@@ -57,6 +60,33 @@ def dedupe_runs(winners: DataFrame) -> DataFrame:
     )
 
 
+def first_records(accepted: DataFrame) -> DataFrame:
+    """The first record of each run id to arrive."""
+    first = accepted.groupBy("evaluation_id").agg(F.min(R.arrival()).alias("_f")).select(F.col("_f.line_id").alias("line_id"))
+    return accepted.join(first, "line_id", "left_semi")
+
+
+def claims_of_kept_runs(runs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The sample files that runs name, each file for the kept run of the naming run's content.
+
+    A file that only copies of one run name has one claim, so it links to the kept run and is not ambiguous.
+    """
+    return runs.join(copies, "evaluation_id").select(F.col("kept_evaluation_id").alias("evaluation_id"), "detailed_results_file_key").distinct()
+
+
+def copy_report(runs: DataFrame, metrics: DataFrame, instances: DataFrame, copies: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Per kept run: its other copies, the quarantined records of any of them, its metrics and its trusted samples."""
+    kept = F.col("kept_evaluation_id").alias("evaluation_id")
+    counts = [
+        copies.groupBy(kept).agg((F.count("*") - 1).alias("copies")),
+        conflicts.join(copies, "evaluation_id").groupBy(kept).agg(F.count("*").alias("quarantined")),
+        instances.filter(F.col("evaluation_id_validation_status").isin(*I.TRUSTED_STATUSES)).groupBy("evaluation_id").agg(F.count("*").alias("sample_rows")),
+    ]
+    report = reduce(lambda rows, count: rows.join(count, "evaluation_id", "left"), counts, R.metric_counts(runs, metrics))
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return report.select("evaluation_id", "model_id", *map(number, ["copies", "quarantined", "metric_rows", "sample_rows"]))
+
+
 def quarantine_conflicts(accepted: DataFrame) -> DataFrame:
     """Records that reuse a run id already stored with different content.
 

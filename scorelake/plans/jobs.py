@@ -559,9 +559,34 @@ def dedupe_runs_job(spark: SparkSession, folder: str) -> DataFrame:
     return DD.dedupe_runs(Landing.shared(spark, folder).winning_runs)
 
 
-def quarantine_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine conflicting records and write them aside (as their raw lines) in the run's work folder."""
+def deduplicated_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load runs and samples with each run counted once: re-scraped copies are dropped and conflicting records set aside.
+
+    Which run stands for each dropped copy, the rejects and the quarantined lines are written beside the store.
+    """
     t = Landing(spark, folder)
+    conflicts = quarantined(t)
+    t.materialize(t.run_rejects, "run_rejects")
+    stored = t.materialize(DD.first_records(t.accepted_runs), "stored_records")
+    copies = t.materialize(DD.dedupe_runs(stored), "run_copies")
+    claims = DD.claims_of_kept_runs(R.extract_runs(R.with_record(stored)), copies)
+    kept = R.with_record(stored.join(copies.filter("kept"), "evaluation_id", "left_semi"))
+    store = S.TableStore(spark, f"{t.work_dir}/store")
+    store.commit({
+        "evaluation_runs": R.extract_runs(kept),
+        "evaluation_metrics": R.explode_metrics(kept),
+        "instance_evaluations": I.instance_table(I.link_instances(t.instance_records, I.sample_file_links(t.sample_lines, claims))),
+    })
+    return DD.copy_report(*(store.read(name) for name in ("evaluation_runs", "evaluation_metrics", "instance_evaluations")), copies, conflicts)
+
+
+def quarantine_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine conflicting records."""
+    return quarantined(Landing(spark, folder))
+
+
+def quarantined(t: Landing) -> DataFrame:
+    """Conflicting records; their raw lines are written aside in the run's work folder."""
     conflicts = t.materialize(DD.quarantine_conflicts(t.accepted_runs), "quarantine_index")
     t.accepted_runs.join(conflicts.select("line_id"), "line_id", "left_semi").select("line").write.text(
         f"{t.work_dir}/quarantined_lines"

@@ -203,3 +203,17 @@ def test_consistency_matches_sample_by_sample(spark):
     want = {m[1]: (len(found[m[1]]), pytest.approx(sum(found[m[1]]) / len(found[m[1]]))) for m in metrics if m[5] == "mean" and m[1] in found}
     cm = spark.createDataFrame(metrics, "evaluation_id string, metric_index int, evaluation_result_id string, name_join_id string, score double, family string")
     assert {r.metric_index: (r.samples, r.sample_mean) for r in aggregate_instance_consistency(cm, spark.createDataFrame(rows, SAMPLE)).collect()} == want and want
+
+
+def test_copies_of_a_run_count_once_and_share_its_samples(spark, tmp_path):
+    result = lambda x: [{"evaluation_name": "e", "score_details": {"score": x}}]
+    file = lambda name: {"detailed_evaluation_results": {"file_path": name}}
+    runs = [run_line(1, "A", 1, result(1), retrieved_timestamp="5", **file("f1.jsonl")), run_line(2, "B", 2, result(1), retrieved_timestamp="3", **file("f1.jsonl")),  # copies; B was retrieved first
+            run_line(3, "A", 3, result(2)), run_line(4, "B", 4, result(2)), run_line(5, "B", 5, result(1)),  # two conflicts and a repeat
+            run_line(6, "C", 1, result(7), **file("f2.jsonl")), run_line(7, "D", 1, result(8), **file("f2.jsonl")), run_line(8, "", 1, [])]
+    line = lambda i, path, own: (i, path, i, 1, dt.datetime(2024, 1, 1), json.dumps({"sample_id": str(i), "evaluation_name": "e", "model_id": "m", "evaluation_id": own}))
+    samples = [line(1, "x/f1.jsonl", "A"), line(2, "x/f1.jsonl", "B"), line(3, "x/f1.jsonl", None), line(4, "x/f2.jsonl", "C")]
+    spark.createDataFrame(runs, LINES).write.parquet(f"{tmp_path}/run_lines.parquet")
+    spark.createDataFrame(samples, LINES).write.parquet(f"{tmp_path}/sample_lines.parquet")
+    got = sorted(tuple(r) for r in jobs.deduplicated_ingest_job(spark, str(tmp_path)).collect())
+    assert got == [("B", "m", 1, 2, 1, 3), ("C", "m", 0, 0, 1, 0), ("D", "m", 0, 0, 1, 0)]
