@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scorelake.operators import aliases as A
 from scorelake.operators import boards as BO
+from scorelake.operators import comparisons as C
 from scorelake.operators import dedupe as DD
 from scorelake.operators import discovery as D
 from scorelake.operators import instances as I
@@ -232,6 +233,13 @@ def item_difficulty_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.item_difficulty(t.materialize(Q.question_marks(t.instances), "question_marks"))
 
 
+def compare_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair of models on each test they share questions of, with the chance that their difference is luck."""
+    t = Landing.shared(spark, folder)
+    marks = t.materialize(Q.question_marks(t.instances), "question_marks")
+    return C.compare_models(t.materialize(C.question_wins(marks), "question_wins"))
+
+
 def question_regressions_job(spark: SparkSession, folder: str) -> DataFrame:
     """What each run of a model got worse or better at than the run before."""
     t = Landing.shared(spark, folder)
