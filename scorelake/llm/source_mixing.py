@@ -1,13 +1,17 @@
 """Interleaving sources so that every prefix of the corpus holds them in their target proportions.
 
-The documents of a source, in a seeded random order, are cut into blocks of equal size. A source of weight w owns
-the fraction w of all slots: its block number i may run from slot floor(i / w) and must have run by slot
-ceil((i + 1) / w). Giving each slot to the eligible block with the earliest deadline meets every deadline, so after any
-number of slots each source is less than one block away from its exact share.
-
-Weights are expressed as shares of a cycle of slots, so the schedule repeats: one cycle is worked out, and each block
-finds its slot from its number alone. Each document is placed once. When a source runs out, its slots stay empty and
-the others go on in their proportions.
+The documents of a source, in a seeded random order, are cut into blocks of equal size. If a source owns the fraction w of
+all slots, its block number i may run from slot i / w and must have run by slot (i + 1) / w.
+
+Sources are split in two groups of similar weight, these again, and so on. Within a pair of groups a block is due halfway
+between its release and its deadline, and the earliest due block runs first. Its slot is then its own number plus the
+number of blocks of the other group that are due before it, which is a division: no schedule is worked out slot by slot,
+and nothing repeats or is rounded to a cycle.
+
+A pair strays at most half a slot from its exact shares, and a group passes on at most two thirds of what it strayed itself,
+as no group of several sources outweighs its partner more than two to one. So a source is always less than
+1/2 + 2/3 * 1/2 + 4/9 * 1/2 + ... + 1/2 = 2 slots off. A slot holds half a block: the gap stays below one block for any
+number of sources and slots. When a source runs out, its slots stay empty and the others go on in their proportions.
 """
 
 from __future__ import annotations
@@ -16,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scorelake.llm.stages import let
 from scorelake.session import written
 
 #: Parts into which the documents of a source are dealt while they are numbered, so that no source is one task's work.
-PARTS = 1024
+PARTS = 8192
+#: Weights are whole numbers of this part of their sum.
+UNITS = 2**30
 
 
 def smoothed_weights(sizes: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -28,50 +33,54 @@ def smoothed_weights(sizes: DataFrame, exponent: float = 0.5) -> DataFrame:
     return sizes.select("source", F.pow(F.col("size").cast("double"), F.lit(exponent)).alias("weight"))
 
 
-def cycle(weights: DataFrame, slots: int = 1000) -> DataFrame:
-    """One cycle of the schedule: source, turn (its block within the cycle), slot, share (its blocks a cycle), length.
+def _halved(groups: DataFrame) -> DataFrame:
+    """Splits every group of several sources, heaviest first, where its weight is halved best."""
+    group = Window.partitionBy("group")
+    so_far = group.orderBy(F.desc("units"), "source").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = groups.withColumns({"all": F.sum("units").over(group), "first": 2 * F.sum("units").over(so_far) - F.col("units") < F.sum("units").over(group), "members": F.count("*").over(group)})
+    sums = sums.withColumn("left", F.sum(F.when(F.col("first"), F.col("units"))).over(group))
+    own = F.when(F.col("first"), F.col("left")).otherwise(F.col("all") - F.col("left"))
+    split = F.struct(own.alias("own"), (F.col("all") - own).alias("other"), F.col("first").cast("long").alias("first"))
+    several = F.col("members") > 1
+    return sums.select(
+        "source", "units", F.when(several, F.concat("group", F.col("first").cast("int").cast("string"))).otherwise(F.col("group")).alias("group"),
+        F.when(several, F.array_prepend("splits", split)).otherwise(F.col("splits")).alias("splits"))
 
-    A share is rounded to whole slots, at least one, so the table has about ``slots`` rows, and more only if there are
-    more sources. Weights that are null or not positive raise an error.
+
+def pairings(weights: DataFrame) -> DataFrame:
+    """Every source with its ``splits``: the weights of its group and of the partner group, from the last split to the first.
+
+    ``weights`` has source and weight; repeated names add up. A weight that is null or not positive raises an error.
     """
-    ok = F.col("weight") > 0
-    listed = weights.agg(F.sort_array(F.collect_list(F.struct(
-        F.coalesce("source", F.lit("")).alias("source"),
-        F.when(ok, F.col("weight")).otherwise(F.raise_error(F.lit("a source's weight must be positive"))).alias("weight"),
-    ))).alias("s"))
-    total = F.aggregate("s", F.lit(0.0), lambda a, x: a + x.weight)
-    shares = listed.withColumn("_total", total).select("s", F.transform(
-        "s", lambda x: F.greatest(F.lit(1), F.round(x.weight / F.col("_total") * slots)).cast("long")).alias("share"))
-    shares = shares.select("s", "share", F.aggregate("share", F.lit(0).cast("long"), lambda a, x: a + x).alias("length")).where("length > 0")
-    shares = written(shares, "mix-shares")  # one row; each step below reads its columns many times
-
-    def next_source(done: Column, slot: Column) -> Column:
-        """Place in the list of the source whose next block may run now and has the earliest deadline."""
-        deadline = lambda n, i: F.ceil((n + 1) * F.col("length") / F.get("share", i))
-        may_run = lambda n, i: F.floor(n * F.col("length") / F.get("share", i)) <= slot
-        waiting = F.transform(done, lambda n, i: F.when(may_run(n, i), F.struct(deadline(n, i).alias("d"), i.alias("i"))))
-        return F.array_min(waiting).i
-
-    def step(state: Column, slot: Column) -> Column:
-        return let(next_source(state.done, slot), lambda pick: F.struct(
-            F.transform(state.done, lambda n, i: F.when(i == pick, n + 1).otherwise(n)).alias("done"),
-            F.array_append(state.order, pick).alias("order")))
-
-    start = F.struct(F.transform("share", lambda _: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("length") - 1), start, step, lambda s: s.order)
-    slots_of = shares.withColumn("order", order).select("s", "share", "length", F.posexplode("order").alias("slot", "i"))
-    return slots_of.select(
-        F.get("s", F.col("i")).source.alias("source"),
-        (F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1).cast("long").alias("turn"),
-        F.col("slot").cast("long"), F.get("share", F.col("i")).alias("share"), "length")
+    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(F.raise_error(F.lit("a source's weight must be positive")))
+    named = weights.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.sum(weight.cast("double")).alias("weight"))
+    units = F.greatest(F.round(F.col("weight") / F.sum("weight").over(Window.partitionBy()) * UNITS).cast("long"), F.lit(1))
+    groups = named.select("source", units.alias("units"), F.lit("").alias("group"), F.array().cast("array<struct<own:long,other:long,first:long>>").alias("splits"))
+    while True:
+        for _ in range(4):
+            groups = _halved(groups)
+        groups = written(groups, "source-groups")
+        if groups.groupBy("group").count().where("count > 1").isEmpty():
+            return groups.select("source", "splits")
+
+
+def slot_of(block: Column, splits: Column) -> Column:
+    """The slot of a source's block, both numbered from 0. In a pair, blocks due at once run in the order of the groups."""
+    div = lambda a, b: F.call_function("div", a, b)
+
+    def merged(at: Column, s: Column) -> Column:
+        due = 2 * at + 1  # in halves of a block; the other group's blocks due earlier are counted without large products
+        return at + div(div(due, s.own) * s.other + div(due % s.own * s.other - s.first + s.own, s.own), F.lit(2))
+
+    return F.aggregate(splits, block.cast("long"), merged)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str = "doc_id", source: str = "source",
-                size: Column | None = None, block_size: int = 100_000, seed: int = 0, slots: int = 1000) -> DataFrame:
+                size: Column | None = None, block_size: int = 100_000, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` with its ``mix_slot`` and ``mix_place``; ordered by both, the corpus is mixed.
 
     ``size`` is what a document adds to its block (default 1; a size below 1 or null counts as 1), ``block_size`` the
-    size of a block; a document belongs to the block in which it starts. ``weights`` has source and weight (default:
+    size of a block, of which a slot holds half; a document belongs to the slot in which it starts. ``weights`` has source and weight (default:
     smoothed sizes); it must name every source. A null source counts as the source ''. Existing columns of the two
     names are replaced.
     """
@@ -86,20 +95,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str =
     starts = parts.select("source", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
     if weights is None:
         weights = smoothed_weights(parts.groupBy("source").agg(F.sum("size").alias("size")))
-    turns = written(cycle(weights, slots), "mix-cycle")
-    shares = turns.select("source", "share", "length").distinct()
+    no_weight = F.raise_error(F.lit("a source has no weight")).cast("array<struct<own:long,other:long,first:long>>")
+    starts = starts.join(pairings(weights), "source", "left").withColumn("splits", F.coalesce("splits", no_weight))
     inside = Window.partitionBy("source", "part").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
-        keyed.join(starts, ["source", "part"])
-        .withColumn("at", F.col("start") + F.sum("size").over(inside) - F.col("size"))
-        .join(F.broadcast(shares), "source", "left")
-        .withColumn("block", F.floor(F.col("at") / block_size))
-        .withColumn("turn", F.when(F.col("share").isNull(), F.raise_error(F.lit("a source has no weight"))).otherwise(F.col("block") % F.col("share")))
-        .join(F.broadcast(turns.select("source", "turn", "slot")), ["source", "turn"])
-    )
+    slot_size = max(block_size // 2, 1)
+    placed = keyed.join(starts, ["source", "part"]).withColumn("at", F.col("start") + F.sum("size").over(inside) - F.col("size"))
     return placed.select(
-        "doc.*", (F.floor(F.col("block") / F.col("share")) * F.col("length") + F.col("slot")).alias("mix_slot"),
-        (F.col("at") % block_size).alias("mix_place"))
+        "doc.*", slot_of(F.floor(F.col("at") / slot_size), F.col("splits")).alias("mix_slot"), (F.col("at") % slot_size).alias("mix_place"))
 
 
 def mixed_order(docs: DataFrame, **options) -> DataFrame:

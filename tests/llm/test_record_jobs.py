@@ -11,28 +11,38 @@ from scorelake.llm import source_mixing, tool_calls, url_filter, vector_dedup, w
 from scorelake.llm.components import connected_components
 
 
-def test_schedule_stays_within_one_block(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), (None, 1.0), ("d", 0.5)], "source string, weight double")
-    rows = sorted(source_mixing.cycle(weights, 200).collect(), key=lambda r: r.slot)
-    share, done = {r.source: r.share for r in rows}, {r.source: 0 for r in rows}
-    for r in rows:
-        assert r.turn == done[r.source]
-        done[r.source] += 1
-        assert all(abs(done[s] - share[s] * (r.slot + 1) / r.length) < 1 for s in done)
-    with pytest.raises(Exception, match="must be positive"):
-        source_mixing.cycle(weights.withColumn("weight", F.lit(0.0))).count()
+@pytest.mark.parametrize("weights", [[1 / (i + 1) for i in range(5000)], [0.6, 0.3, 0.07, 0.03 - 1e-5, 1e-5], [1.0] * 7, [2.0**-i for i in range(30)], [3.0]])
+def test_every_source_stays_less_than_a_block_from_its_exact_share(spark, weights):
+    slots, total = 60_000, sum(weights)
+    plan = source_mixing.pairings(spark.createDataFrame([(str(i), w) for i, w in enumerate(weights)], "source string, weight double"))
+    blocks = plan.select("source", "splits", F.explode(F.sequence(F.lit(0), F.ceil(F.lit(slots) * F.element_at(F.lit(weights), F.col("source").cast("int") + 1) / total).cast("int") + 2)).alias("i"))
+    rows = blocks.select(F.col("source").cast("int").alias("source"), "i", source_mixing.slot_of(F.col("i"), F.col("splits")).alias("slot")).where(F.col("slot") < slots).toPandas()
+    assert sorted(rows["slot"]) == list(range(slots))
+    share = np.array(weights)[rows["source"]] / total
+    behind, ahead = share * rows["slot"] - rows["i"], rows["i"] + 1 - share * (rows["slot"] + 1)
+    assert max(behind.max(), ahead.max()) < 2  # slots of half a block
+
+
+def test_weights_must_be_positive(spark):
+    for weight in (0.0, -1.0, None):
+        with pytest.raises(Exception, match="must be positive"):
+            source_mixing.pairings(spark.createDataFrame([("a", 1.0), ("b", weight)], "source string, weight double")).count()
 
 
 def test_mixing_places_every_row_once_in_proportion(spark):
-    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3000, "big").when(F.col("id") < 3990, "small").alias("source"), F.lit(1).alias("size"))
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3000, "big").when(F.col("id") < 3990, "small").alias("source"), F.lit(1).alias("size"), F.lit("clashes").alias("splits"), F.lit(0).alias("part"))
     docs = docs.unionAll(docs.where("doc_id = 7"))
-    weights = spark.createDataFrame([("big", 0.5), ("small", 0.49), ("", 0.01)], "source string, weight double")
+    shares = {"big": 0.5, "small": 0.49, "": 0.01}
+    weights = spark.createDataFrame(list(shares.items()), "source string, weight double")
     mixed = source_mixing.mix_sources(docs, weights, block_size=10)
     assert mixed.select(docs.columns).exceptAll(docs).isEmpty() and mixed.count() == 4001
-    early = mixed.where("mix_slot < 100").groupBy("source").count().collect()
-    assert {r.source: r["count"] for r in early if r.source} == {"big": 500, "small": 490}
+    order = [r.source or "" for r in mixed.orderBy("mix_slot", "mix_place").where("mix_slot < 390").collect()]
+    for n in range(0, len(order) + 1, 5):
+        assert all(abs(order[:n].count(s) - w * n) < 10 for s, w in shares.items())
     assert source_mixing.mixed_order(docs, weights=weights).columns == docs.columns
     assert source_mixing.mix_sources(docs.where("false")).count() == 0
+    with pytest.raises(Exception, match="no weight"):
+        source_mixing.mix_sources(docs, weights.where("source != 'big'")).collect()
 
 
 def test_url_rules_by_rarest_word_equal_trying_all(spark):
