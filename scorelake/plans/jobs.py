@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.operators import abilities
 from scorelake.operators import aliases as A
 from scorelake.operators import boards as BO
 from scorelake.operators import comparisons as C
@@ -233,6 +234,12 @@ def item_difficulty_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.item_difficulty(t.materialize(Q.question_marks(t.instances), "question_marks"))
 
 
+def fair_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The accuracy of every model on whole tests, fair to models that answered harder questions."""
+    t = Landing.shared(spark, folder)
+    return abilities.fair_accuracy(t.materialize(Q.question_marks(t.instances), "question_marks"))
+
+
 def compare_models_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair of models on each test they share questions of, with the chance that their difference is luck."""
     t = Landing.shared(spark, folder)
