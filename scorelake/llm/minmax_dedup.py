@@ -7,8 +7,8 @@ the 25 bands agrees in 99.995 % of cases. Links are confirmed on the full shingl
 
 Texts with equal shingle sets count as one until the end. In a bucket, texts are first compared with its smallest id
 and with a member picked at random, which links the bulk of large groups at a cost in proportion to their size.
-What is left apart is compared with all others of its bucket, in slices of bounded size; only pairs that may be links
-leave the slice.
+What is left apart is compared with all others of its bucket on full sets, in slices of bounded size; only links leave the
+slice.
 """
 
 from __future__ import annotations
@@ -30,10 +30,8 @@ _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _rng.integers(0, 2**63, FUNCTIONS, dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Members of a bucket that one task compares at once.
-SLICE = 1000
-#: Shingles of a text that such a comparison looks at; of a longer text, those with the smallest hashes.
-SAMPLE = 256
+#: Members of a bucket that one task compares at once, and their shingles; more only for a single longer text.
+SLICE, VOLUME = 1000, 1_000_000
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:
@@ -88,24 +86,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _levels(n: np.ndarray) -> np.ndarray:
-    """How often the hashes of a text of ``n`` shingles are halved until about ``SAMPLE`` or fewer are left."""
-    return np.ceil(np.log2(np.maximum(np.asarray(n) / SAMPLE, 1))).astype(np.int64)
-
-
-def sample(items: np.ndarray) -> np.ndarray:
-    """The upper halves of a text's smallest hashes; all of them for a text of up to ``SAMPLE`` shingles."""
-    level = int(_levels(len(items)))
-    return ((items[:np.searchsorted(items, np.uint64(1 << 64 - level))] if level else items) >> np.uint64(32)).astype(np.uint32)
-
-
 def _shared(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """How many values each of the sets ``i`` has in common with each other one of the sets ``j``."""
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = times[column] > 1
     owner, column = owner[common], (np.cumsum(times > 1) - 1)[column[common]]
-    out = np.zeros((len(i), len(j)), np.float32)
+    out = np.zeros((len(i), len(j)))
     for start in range(0, int(column.max(initial=-1)) + 1, 4096):
         here = (column >= start) & (column < start + 4096)
         marks = np.zeros((len(sets), 4096), np.float32)
@@ -114,46 +101,35 @@ def _shared(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return out
 
 
-def may_link(sets: list[np.ndarray], n: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Whether texts ``i`` and ``j`` can be similar enough, from their samples and set sizes ``n``.
-
-    Two texts of up to ``SAMPLE`` shingles are told apart exactly. For longer ones the samples give an estimate, and the
-    limit lies four standard deviations lower.
-    """
-    level = _levels(n)
-    coarser = np.maximum(level[i][:, None], level[j])
-    out = np.minimum(n[i][:, None], n[j]) * 100 >= percent * np.maximum(n[i][:, None], n[j])
-    for k in np.unique(coarser[out]):
-        cut = [x[x < 1 << 32 - k] if k else x for x in sets]
-        both, size = _shared(cut, i, j), np.array([len(x) for x in cut])
-        union = size[i][:, None] + size[j] - both
-        least = percent / 100 - (4 * np.sqrt(0.25 / np.maximum(union, 1)) if k else 0)
-        out &= (coarser != k) | (both + 1 >= least * union)
-    return out
+def similar(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each of the sets ``i`` shares at least ``percent`` in 100 of its union with each of the sets ``j``; a set never meets itself."""
+    n, both = np.array([len(x) for x in sets]), _shared(sets, i, j)
+    return 100 * both >= percent * (n[i][:, None] + n[j] - both)
 
 
 def _apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components within a bucket that may be links: all of the smaller components against the whole bucket.
+    """Links between different components within a bucket: all of the smaller components against the whole bucket.
 
-    ``members`` has band, id, component and n (set size). The largest component of a bucket is dealt out in slices, and
-    every slice meets all the others' members, slice by slice; no two members of one component are compared.
+    ``members`` has band, id, component and n (set size). The bucket is dealt out in slices, the smaller components in
+    parts, and every slice meets every part. With few texts left apart, the rest of the bucket is sent only once.
     """
-    per = members.groupBy("band", "component").agg(F.count("*").alias("m"))
-    main = per.groupBy("band").agg(F.max(F.struct("m", "component")).alias("top"), F.sum("m").alias("all"), F.count("*").alias("parts"))
-    samples = append_from_text(sets, F.col("items"), ["id"], "sample binary", lambda rows: [[sample(np.frombuffer(x, np.uint64)).tobytes() for x in rows]])
-    rows = members.join(main.where("parts > 1"), "band").join(samples, "id").withColumn("slices", F.ceil(F.col("all") / SLICE).cast("int"))
-    own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
-    few = F.col("component") != F.col("top.component")
-    many = rows.select("band", own.alias("slice"), "id", "component", "n", "sample", F.lit(False).alias("few"), F.lit(0).alias("part"), "slices")
-    many = many.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    less = rows.where(few).select("band", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "id", "component", "n", "sample",
-                                  F.lit(True).alias("few"), own.alias("part"), "slices")
+    per = members.groupBy("band", "component").agg(F.count("*").alias("m"), F.sum("n").alias("volume"))
+    main = per.groupBy("band").agg(F.max(F.struct("m", "component", "volume")).alias("top"), F.sum("m").alias("m"), F.sum("volume").alias("volume"), F.count("*").alias("components"))
+    pieces = lambda m, volume: F.ceil(F.greatest(m / SLICE, volume / VOLUME)).cast("int")
+    dealt = main.where("components > 1").select(
+        "band", F.col("top.component").alias("largest"), pieces(F.col("m"), F.col("volume")).alias("slices"),
+        pieces(F.col("m") - F.col("top.m"), F.col("volume") - F.col("top.volume")).alias("parts"))
+    rows = members.join(dealt, "band").join(sets, "id")
+    own = lambda count: F.pmod(F.xxhash64("id", F.lit(count)), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    many = rows.select("band", own("slices").alias("slice"), each("parts").alias("part"), "id", "component", "items", F.lit(False).alias("few"))
+    less = rows.where("component != largest").select("band", each("slices").alias("slice"), own("parts").alias("part"), "id", "component", "items", F.lit(True).alias("few"))
 
     def run(group: pa.Table) -> pa.Table:
-        ids, comp, n, few = (group[c].to_numpy() for c in ("id", "component", "n", "few"))
+        ids, component, few = (group[c].to_numpy() for c in ("id", "component", "few"))
         i, j = np.flatnonzero(few), np.flatnonzero(~few)
-        samples = [np.frombuffer(x, np.uint32) for x in group["sample"].to_pylist()]
-        p, q = np.nonzero((comp[i][:, None] != comp[j]) & may_link(samples, n, i, j, percent))
+        texts = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["items"]]
+        p, q = np.nonzero((component[i][:, None] != component[j]) & similar(texts, i, j, percent))
         return pa.table({"a": np.maximum(ids[i][p], ids[j][q]), "b": np.minimum(ids[i][p], ids[j][q])})
 
     return many.unionAll(less).groupBy("band", "slice", "part").applyInArrow(run, "a long, b long").distinct()
@@ -187,11 +163,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                                     lambda texts: [[shingles(t, words).tobytes() for t in texts]]), "shingle-sets")
     centres = members.groupBy("band").agg(F.min("id").alias("c"), F.min_by("id", F.xxhash64("id", "band")).alias("d"))
     first = members.join(centres, "band").select("id", F.explode(F.array("c", "d")).alias("c")).where("id != c")
-    tested = written(first.select(F.greatest("id", "c").alias("a"), F.least("id", "c").alias("b")).distinct(), "pairs")
+    tested = first.select(F.greatest("id", "c").alias("a"), F.least("id", "c").alias("b")).distinct()
     links = written(_verified(tested, sets, percent), "found-links")
     components = connected_components(links)
     labelled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rest = written(_verified(_apart(labelled, sets, percent).join(tested, ["a", "b"], "left_anti"), sets, percent), "found-links")
+    rest = written(_apart(labelled, sets, percent), "found-links")
     if not rest.isEmpty():
         components = connected_components(links.unionAll(rest))
     of_class = classes.select("same", F.col("s.id").alias("id")).join(components, "id", "left").select("same", F.coalesce("component", "id").alias("component"))

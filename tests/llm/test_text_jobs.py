@@ -88,17 +88,28 @@ def test_near_duplicates_equal_brute_force(spark, run):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
-@pytest.mark.parametrize("size", [200, 256, 300, 5000])
-def test_samples_never_rule_out_a_link(size):
+@pytest.mark.parametrize("size", [5, 300, 5000])
+def test_sets_are_compared_exactly(size):
     rng = np.random.default_rng(size)
     draw = lambda k: rng.integers(0, 2**63, k, dtype=np.uint64) * np.uint64(2)
     base = draw(size)
-    sets = [np.unique(np.concatenate([base[k:], draw(k)])) for k in range(0, size // 2, size // 40)]
-    n, every = np.array([len(x) for x in sets]), np.arange(len(sets))
-    true = np.array([[100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y)) for y in sets] for x in sets])
-    np.fill_diagonal(true, False)  # a text is never compared with itself
-    found = minmax_dedup.may_link([minmax_dedup.sample(x) for x in sets], n, every, every, 80)
-    assert found[true].all() and not found[0, -1]
+    sets = [np.unique(np.concatenate([base[k:], draw(k)])) for k in range(0, size // 2, max(size // 40, 1))]
+    want = np.array([[100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y)) for y in sets] for x in sets])
+    every = np.arange(len(sets))
+    others = ~np.eye(len(sets), dtype=bool)
+    assert (minmax_dedup.similar(sets, every, every, 80) == want)[others].all() and not want[0, -1] and (size == 5 or want[0, 1])
+
+
+@pytest.mark.parametrize("limits", [(1000, 1_000_000), (3, 1_000_000), (1000, 900)])
+def test_texts_left_apart_meet_their_whole_bucket(spark, monkeypatch, limits):
+    monkeypatch.setattr(minmax_dedup, "SLICE", limits[0])
+    monkeypatch.setattr(minmax_dedup, "VOLUME", limits[1])
+    sets = {i: np.arange(k, k + 300, dtype=np.uint64) for i, k in enumerate([0, 0, 3, 6, 9, 30, 36, 60, 400, 410, 900])}
+    component = {i: 0 if i < 5 else i for i in sets}
+    members = spark.createDataFrame([(band, i, component[i], 300) for band in (7, 8) for i in sets if i + band != 18], "band long, id long, component long, n long")
+    items = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in sets.items()], "id long, items binary")
+    want = {(i, j) for i in sets for j in range(i) if component[i] != component[j] and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
+    assert {(r.a, r.b) for r in minmax_dedup._apart(members, items, 80).collect()} == want and len(want) > 5
 
 
 def test_documents_without_an_id_are_kept_and_hide_no_copies(spark):
