@@ -2,6 +2,7 @@
 
 import io
 import gzip
+import random
 
 import numpy as np
 import pytest
@@ -45,18 +46,62 @@ def test_mixing_places_every_row_once_in_proportion(spark):
         source_mixing.mix_sources(docs, weights.where("source != 'big'")).collect()
 
 
+def fits(pattern, text, at):
+    """Whether a URL pattern matches a stretch of the text that begins there, tried sign by sign."""
+    if pattern in ("", "|"):
+        return not pattern or at == len(text)
+    sign, rest = pattern[0], pattern[1:]
+    if sign == "*":
+        return any(fits(rest, text, i) for i in range(at, len(text) + 1))
+    here = text[at:at + 1]
+    border = bool(here) and not (here.isascii() and here.isalnum())
+    if sign == "^":
+        return border and fits(rest, text, at + 1) or at in (0, len(text)) and fits(rest, text, at)
+    return here == sign and fits(rest, text, at + 1)
+
+
+def deciding_pattern(host, path, patterns):
+    text = host + path.lower()
+    heads = [0] + [i + 1 for i, c in enumerate(host) if c == "."]
+    hits = [p for p in patterns if (any(fits(p[2:], text, i) for i in heads) if p.startswith("||") else any(fits(p, text, i) for i in range(len(text) + 1)))]
+    return min(hits, key=lambda p: (-len(p), p), default=None)
+
+
 def test_url_rules_by_rarest_word_equal_trying_all(spark):
-    urls = ["http://WWW.Example.com/en/x?casino", "https://example.com/en/", "http://a.example.com/en/poker", "http://x.org/play-POKER#top", "http://x.net/fr/1",
-            "http://notexample.com/en/", "http://x.com", "nothing", "", None, "http://x.org/é/" + "a" * 9000, "http://x.net/fr/1", "http://x.org/pokerface"]
+    draw = random.Random(3)
+    parts = ["free", "bets", "casino", "adult", "education", "wiki", "tag", "page", "ads", "track", "a", "PHP", "wp-login", "zip", "é", "pills", "cheap", "tag/x", "wiki/a-poker", "seo-farm"]
+    made = ["http://" + "".join(draw.choice(parts).replace("/", ".") + draw.choice(["-", ".", ""]) for _ in range(2)) + "org/"
+            + "".join(draw.choice(parts) + draw.choice(["/", "-", ".", ""]) for _ in range(draw.randrange(5))) for _ in range(800)]
+    urls = made + ["http://x.org/é/" + "a" * 900, "http://x.org/play-POKER#top", "http://x.org/pokerface", "", None, made[0]]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit("clashes"))
-    rules = url_filter.HOST_RULES + url_filter.WORD_RULES
+    verdicts = {r.name: r.verdict for r in url_filter.PATTERN_RULES}
     got = {r.page_id: r for r in url_filter.filter_urls(pages).collect()}
+    assert len(got) == len(urls) and len({r.pattern for r in got.values()}) > 10
     for i, u in enumerate(urls):
-        host, path = url_filter.split_url(u)
-        every = url_filter.judge(host, path, {w: rules for w in url_filter.WORDS.findall((host + path).lower())})
-        assert (got[i].host, got[i].path) == (host, path) and (got[i].rule or got[i].word_rule) == (every.name if every else None)
-    assert [got[i].rule for i in range(8)] == ["www.example.com/en/", "example.com/en/", "example.com/en/", None, "net/fr/", "com/", None, None]
-    assert [got[i].verdict for i in range(8)] == ["allow", "block", "block", "block", "block", "allow", "allow", "allow"]
+        want = deciding_pattern(*url_filter.split_url(u), verdicts)
+        assert (got[i].pattern, got[i].verdict, got[i].rule) == (want, verdicts.get(want, "allow"), None), u
+
+
+def test_host_rules_go_before_patterns(spark):
+    urls = ["http://WWW.Example.com/en/x?casino", "https://example.com/en/", "http://a.example.com/en/poker", "http://x.net/fr/1", "http://notexample.com/en/", "http://x.com", "nothing"]
+    got = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
+    assert [r.rule for r in got] == ["www.example.com/en/", "example.com/en/", "example.com/en/", "net/fr/", "com/", None, None]
+    assert [r.verdict for r in got] == ["allow", "block", "block", "block", "allow", "allow", "allow"]
+
+
+def test_url_rules_are_read_from_a_table(spark):
+    table = spark.createDataFrame([("||shop^*^sale^", "block"), ("/sale/{news,press}/", "allow"), (None, "block")], "pattern string, verdict string")
+    urls = ["http://a.shop.org/x/sale", "http://shop.org/sale/press/1", "http://workshop.org/sale", "http://shop.org/wholesale"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.filter_urls(pages, url_filter.read_rules(table)).orderBy("page_id").collect()
+    assert [r.pattern for r in got] == ["||shop^*^sale^", "||shop^*^sale^", None, None]
+    assert url_filter.filter_urls(pages.limit(0), []).count() == 0
+    with pytest.raises(ValueError, match="without a word"):
+        url_filter.filter_urls(pages, url_filter.pattern_rules("sale"))
+    with pytest.raises(ValueError, match="more than 1 rules"):
+        url_filter.read_rules(table, most=1)
+    with pytest.raises(ValueError, match="maybe"):
+        url_filter.read_rules(table.withColumn("verdict", F.lit("maybe")))
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
