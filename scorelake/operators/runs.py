@@ -110,8 +110,8 @@ def detailed_results_columns(v: Column) -> dict[str, Column]:
     }
 
 
-def extract_runs(records: DataFrame) -> DataFrame:
-    """Flatten records to the run table (one row per record given)."""
+def extract_runs(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Flatten records to the run table (one row per record given), with the columns ``keep`` of the records."""
     v = F.col("v")
     cols = {
         "evaluation_id": F.col("evaluation_id"),
@@ -138,7 +138,7 @@ def extract_runs(records: DataFrame) -> DataFrame:
         "ingest_batch": F.col("batch"),
         "ingested_at": F.col("landed_at"),
     }
-    return records.select(*[c.alias(n) for n, c in cols.items()])
+    return records.select(*[c.alias(n) for n, c in cols.items()], *(keep or []))
 
 
 def source_ref(sd: Column) -> Column:

@@ -529,10 +529,7 @@ def ingest_instances_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_runs_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every landing batch to a log of run and metric rows, each batch a version, and read the tables after the last.
-
-    All batches that have landed are written together; the tables after any of them can still be read.
-    """
+    """Apply all landing batches to the run and metric tables, a folder and a switch of readers for each, and read the tables after the last."""
     t = Landing(spark, folder)
     log = S.BatchLog(spark, f"{t.work_dir}/run_log")
     S.append_runs(log, t.accepted_runs)
@@ -541,11 +538,10 @@ def upsert_runs_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_instances_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every sample batch to a log of sample rows, each batch a version (links use all runs), and read the table after the last."""
+    """Apply all sample batches to the instance table likewise (links use all runs), and read the table after the last."""
     t = Landing(spark, folder)
     log = S.BatchLog(spark, f"{t.work_dir}/instance_log")
-    rows = t.materialize(I.kept_rows(t.linked_instances).select(*I.INSTANCE_COLUMNS), "kept_rows")
-    log.append(rows, {"instance_evaluations": rows})
+    log.append({"instance_evaluations": I.kept_rows(t.linked_instances).select(*I.INSTANCE_COLUMNS)})
     return I.last_wins_with_removals(log.read("instance_evaluations")).select(*I.KEY, F.col("batch").alias("winning_batch"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -72,7 +73,7 @@ def open_folder(root: str):
     if root.startswith("file:"):
         return fs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/").rstrip("/")
     if "://" in root:
-        filesystem, base = fs.FileSystem.from_uri(root)
+        filesystem, base = fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", root))
         return filesystem, base.rstrip("/")
     return fs.LocalFileSystem(), root.rstrip("/")
 

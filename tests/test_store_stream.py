@@ -55,14 +55,22 @@ def test_batches_one_by_one_together_or_again_give_the_same_tables(spark, tiny,
     assert rows(S.logged_runs(logs[1], until=99)) == rows([early.runs, early.metrics])
 
 
-def test_an_append_without_markers_is_not_read(spark, tmp_path):
+def test_a_batch_is_read_once_all_its_tables_are_complete(spark, tmp_path):
     log = S.BatchLog(spark, str(tmp_path / "log"))
-    row = lambda batch, x: spark.createDataFrame([(batch, x)], "batch int, x string")
-    log.append(row(1, "kept"), {"t": row(1, "kept")})
-    row(2, "lost").withColumn("attempt", F.lit("died")).write.parquet(str(tmp_path / "log/died/t"))
-    log.append(row(2, "redone"), {"t": row(2, "redone")})
-    assert sorted(r.x for r in log.read("t").collect()) == ["kept", "redone"]
+    row = lambda *rows: spark.createDataFrame(rows, "batch int, x string")
+    log.append({"t": row((1, "kept")), "u": row()})
+    row((2, "lost")).write.partitionBy("batch").parquet(str(tmp_path / "log/t/attempt=died"))
+    assert [tuple(r) for r in log.read("t").select("batch", "x").collect()] == [(1, "kept")]
+    broken = row((3, "y")).withColumn("x", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        log.append({"t": row((3, "half")), "u": broken})
+    assert list(log.commits()) == [1] and log.read("u").count() == 0
+    log.append({"t": row((3, "late"), (2, "redone"), (2, "too"))})
+    assert sorted(r.x for r in log.read("t").collect()) == ["kept", "late", "redone", "too"]
     assert [r.x for r in log.read("t", until=1).collect()] == ["kept"]
+    log.append({"t": row((2, "again"))})
+    assert {n: times for n, (times, _) in log.commits().items()} == {1: 0, 2: 1, 3: 0}
+    assert sorted(r.x for r in log.read("t").collect()) == ["again", "kept", "late"]
 
 
 def test_stream_equals_batch_after_restart(spark, tiny):
