@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scorelake.operators import instances as I
 from scorelake.operators import runs as R
 from scorelake.operators import store as S
+from scorelake.plans import jobs
 from scorelake.plans.landing import Landing
 from scorelake.sources import export as X
 from scorelake.streaming import ingest as ST
@@ -155,6 +156,31 @@ def test_stream_follows_links_that_come_and_go(spark, tmp_path):
         assert ([] if got is None else instance_rows(got)) == instance_rows(want)
 
 
+@pytest.fixture(scope="module")
+def table_folders(spark, tmp_path_factory):
+    """Landed tables that are folders of several files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name, rows in {"run_lines": [run_line(1, "A", "s/f1.jsonl", 1), run_line(2, "B", "s/f2.jsonl", 1)],
+                       "sample_lines": [sample_line(1, "x/f1.jsonl", 1), sample_line(2, "x/f2.jsonl", 1)]}.items():
+        rows = [(*r[:5], r[5].replace('"model_info"', '"evaluation_results": [{"evaluation_name": "e", "score_details": {"score": 1}}], "model_info"')) for r in rows]
+        spark.createDataFrame(rows, ST.LINE_SCHEMA).repartition(2, "line_id").write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_stream_reads_runs_of_table_folders(spark, table_folders):
+    assert sorted(map(tuple, jobs.stream_ingest_job(spark, table_folders).collect())) == [("A", 1), ("B", 2)]
+
+
+def test_stream_reads_samples_of_table_folders(spark, table_folders):
+    rows = jobs.stream_ingest_instances_job(spark, table_folders).collect()
+    assert sorted((r.evaluation_id, r.ingest_source_path) for r in rows) == [("A", "x/f1.jsonl"), ("B", "x/f2.jsonl")]
+
+
+def test_stream_reads_metrics_of_table_folders(spark, table_folders):
+    rows = jobs.stream_ingest_metrics_job(spark, table_folders).collect()
+    assert sorted((r.evaluation_id, r.score, r.winning_line_id) for r in rows) == [("A", 1.0, 1), ("B", 1.0, 2)]
+
+
 def test_a_commit_leaves_other_buckets_alone(spark, tmp_path):
     store = S.BucketStore(spark, str(tmp_path / "store"))
     schema = ST.LINE_SCHEMA + ", kind string"
