@@ -181,6 +181,15 @@ def test_stream_reads_metrics_of_table_folders(spark, table_folders):
     assert sorted((r.evaluation_id, r.score, r.winning_line_id) for r in rows) == [("A", 1.0, 1), ("B", 1.0, 2)]
 
 
+def test_texts_of_samples_are_stored_once_they_are_needed(spark, tiny):
+    t = Landing(spark, tiny)
+    assert "raw_json" not in t.parsed_samples.columns + t.instances.columns
+    whole = I.with_texts(t.instances, t.sample_texts)
+    lines = t.sample_lines.select("line_id", "line")
+    assert whole.columns == I.INSTANCE_COLUMNS and whole.count() == t.instances.count() > 0
+    assert whole.join(lines, "line_id").where("raw_json != line").count() == 0
+
+
 def test_a_commit_leaves_other_buckets_alone(spark, tmp_path):
     store = S.BucketStore(spark, str(tmp_path / "store"))
     schema = ST.LINE_SCHEMA + ", kind string"
