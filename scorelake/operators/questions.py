@@ -59,19 +59,24 @@ def item_difficulty(marks: DataFrame) -> DataFrame:
     return rows.groupBy(*TEST, "sample_id").agg(F.count("*").alias("models"), F.avg("mark").alias("accuracy"), discrimination.alias("discrimination"))
 
 
-def metric_drilldown(metrics: DataFrame, instances: DataFrame, spread: int = 16) -> DataFrame:
+def metric_drilldown(metrics: DataFrame, instances: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """The trusted samples behind each metric, with question and response.
 
     A sample goes with the metrics of its run that share its result id, else with those that share its name. `candidates`
-    counts them; each gives a row. Metrics are gathered per run and key first and dealt out `spread` times, so that the
-    samples of one large run meet them in as many tasks.
+    counts them; each gives a row. Samples of a run have few different result ids and names, so these are matched first.
+    ``texts`` has the lines of the samples as (line_id, raw_json), if ``instances`` lacks them.
     """
-    copies = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_copy")
-    gathered = lambda key, name: metrics.filter(F.col(key) != "").groupBy("evaluation_id", key).agg(F.collect_list("metric_index").alias(name)).select("*", copies)
-    samples = trusted(instances).withColumn("_copy", F.pmod(F.xxhash64("line_id"), F.lit(spread)).cast("int"))
-    both = samples.join(gathered("evaluation_result_id", "_by_id"), ["evaluation_id", "evaluation_result_id", "_copy"], "left").join(
-        gathered("name_join_id", "_by_name"), ["evaluation_id", "name_join_id", "_copy"], "left")
-    found = both.withColumn("_found", F.coalesce("_by_id", "_by_name")).filter(F.col("_found").isNotNull()).withColumn("_v", V.parse(F.col("raw_json")))
+    gathered = lambda key, name: metrics.filter(F.col(key) != "").groupBy("evaluation_id", key).agg(F.collect_list("metric_index").alias(name))
+    samples = trusted(instances)
+    labels = ["evaluation_id", "evaluation_result_id", "name_join_id"]
+    matched = samples.select(*labels).distinct().join(gathered("evaluation_result_id", "_by_id"), labels[:2], "left").join(
+        gathered("name_join_id", "_by_name"), ["evaluation_id", "name_join_id"], "left")
+    matched = matched.withColumn("_found", F.coalesce("_by_id", "_by_name")).filter(F.col("_found").isNotNull()).withColumnsRenamed({c: f"_{c}" for c in labels})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in labels]
+    found = samples.join(matched, same)
+    if texts is not None:
+        found = found.join(texts, "line_id")
+    found = found.withColumn("_v", V.parse(F.col("raw_json")))
     answer = V.get(F.col("_v"), "$.output.raw")
     texts = F.try_variant_get(answer, "$", "array<variant>")
     response = F.when(V.is_string(answer), F.array(V.string_or_null(answer))).when(F.forall(texts, V.is_string), F.transform(texts, V.string_or_null))

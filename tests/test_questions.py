@@ -52,6 +52,13 @@ def test_difficulty_matches_plain_version(spark):
     assert got == want and any(d for _, _, d in got.values()) and got["easy", "name:n", "0"] == (5, 1.0, None)
 
 
+def test_drilldown_takes_texts_from_the_landed_lines(spark):
+    metrics = spark.createDataFrame([("r", 0, "id1", "name:a")], "evaluation_id string, metric_index int, evaluation_result_id string, name_join_id string")
+    rows = spark.createDataFrame([sample(i, "r", "name:a", None, f"question {i}", raw=json.dumps({"input": {"raw": f"text {i}"}})) for i in (1, 2)], SAMPLE)
+    got = Q.metric_drilldown(metrics, rows.drop("raw_json"), rows.select("line_id", "raw_json")).collect()
+    assert sorted((r.sample_id, r.question) for r in got) == [("question 1", "text 1"), ("question 2", "text 2")]
+
+
 def test_drilldown_prefers_result_ids_and_lists_all_candidates(spark):
     metrics = spark.createDataFrame(
         [("r", 0, "id1", "name:a"), ("r", 1, None, "name:b"), ("r", 2, "", "name:b"), ("r", 3, "id1", "name:c"), ("other", 0, "id1", "name:a")],
