@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -232,37 +233,62 @@ def export_report(exported: DataFrame) -> DataFrame:
     return g.orderBy("_total", "benchmark").drop("_total")
 
 
-def sample_file_digests(sample_lines: DataFrame) -> DataFrame:
+def sample_file_digests(sample_lines: DataFrame, lines_per_block: int = 4096, piece_bytes: int = 1 << 22) -> DataFrame:
     """Per sample-file key: rows, non-blank rows and SHA-256 of its lines in line order, each newline-ended.
 
-    Lines are grouped by key and sorted on executors, then hashed as a stream; nothing is concatenated.
+    A checksum has to read its file in order, in one task. So that this task need not sort the lines of a large file, they are
+    first sorted and compressed in blocks, all over the cluster; it then sorts the blocks and hashes them one after another.
+    Lines without a number are in the order of their ids.
     """
     from scorelake.functions import keys
 
     keyed = sample_lines.select(
-        keys.file_link_key(F.col("file_path")).alias("file_key"), "line_no", "file_path", F.coalesce("line", F.lit("")).alias("line")
+        keys.file_link_key(F.col("file_path")).alias("file_key"), F.floor(F.coalesce("line_no", "line_id") / lines_per_block).alias("block"),
+        "line_no", "file_path", "line_id", F.coalesce("line", F.lit("")).alias("line"),
     ).filter(F.col("file_key").isNotNull())
 
+    def pack(batches):
+        at, piece, held, size, nonblank = None, 0, [], 0, 0
+        columns = ["file_key", "block", "piece", "rows", "actual_rows", "data"]
+        packed = lambda: pd.DataFrame([(*at, piece, len(held), nonblank, zlib.compress(b"".join(held), 1))], columns=columns)
+        for pdf in batches:
+            for k, block, line in zip(pdf["file_key"], pdf["block"], pdf["line"]):
+                if held and ((k, block) != at or size >= piece_bytes):
+                    yield packed()
+                    piece, held, size, nonblank = piece + 1, [], 0, 0
+                at = (k, block)
+                held.append((line + "\n").encode("utf-8"))
+                size += len(held[-1])
+                nonblank += 1 if line.strip() else 0
+        if held:
+            yield packed()
+
     def run(batches):
         current, digest, rows, nonblank = None, None, 0, 0
         done = []
         for pdf in batches:
-            for k, line in zip(pdf["file_key"], pdf["line"]):
+            for k, n, filled, data in zip(pdf["file_key"], pdf["rows"], pdf["actual_rows"], pdf["data"]):
                 if k != current:
                     if current is not None:
                         done.append((current, rows, nonblank, digest.hexdigest()))
                     current, digest, rows, nonblank = k, hashlib.sha256(), 0, 0
-                digest.update((line + "\n").encode("utf-8"))
-                rows += 1
-                nonblank += 1 if line.strip() else 0
+                digest.update(zlib.decompress(data))
+                rows += n
+                nonblank += filled
         if current is not None:
             done.append((current, rows, nonblank, digest.hexdigest()))
         yield pd.DataFrame(done, columns=["file_key", "rows", "actual_rows", "sha256"])
 
+    blocks = (
+        keyed.repartition("file_key", "block")
+        .sortWithinPartitions("file_key", "block", "line_no", "file_path", "line_id")
+        .select("file_key", "block", "line")
+        .mapInPandas(pack, "file_key string, block bigint, piece bigint, rows bigint, actual_rows bigint, data binary")
+    )
     return (
-        keyed.repartition("file_key")
-        .sortWithinPartitions("file_key", "line_no", "file_path")
-        .select("file_key", "line")
+        blocks.repartition("file_key")
+        .sortWithinPartitions("file_key", "block", "piece")
+        .select("file_key", "rows", "actual_rows", "data")
         .mapInPandas(run, "file_key string, rows bigint, actual_rows bigint, sha256 string")
     )
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import hashlib
 import os
 import shutil
 import tempfile
@@ -190,6 +191,15 @@ def test_texts_of_samples_are_stored_once_they_are_needed(spark, tiny):
     assert whole.join(lines, "line_id").where("raw_json != line").count() == 0
 
 
+def test_digest_of_a_file_in_several_blocks(spark):
+    rows = [(i, "x/f.jsonl", i, "" if i % 5 == 0 else f"line {i}") for i in range(1, 40)]
+    body = "".join(f"{r[3]}\n" for r in rows).encode()
+    lines = spark.createDataFrame(rows[::-1], "line_id long, file_path string, line_no int, line string").repartition(7)
+    for numbered in (lines, lines.withColumn("line_no", F.lit(None).cast("int"))):
+        got = X.sample_file_digests(numbered, lines_per_block=8, piece_bytes=20).collect()
+        assert [tuple(r) for r in got] == [("name:f.jsonl", 39, 32, hashlib.sha256(body).hexdigest())]
+
+
 def test_a_commit_leaves_other_buckets_alone(spark, tmp_path):
     store = S.BucketStore(spark, str(tmp_path / "store"))
     schema = ST.LINE_SCHEMA + ", kind string"
