@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from scorelake.operators.comparisons import compare_models, question_wins
+from scorelake.operators.comparisons import answers_in_blocks, compare_models, question_wins
 
 SCHEMA = "benchmark string, name_join_id string, sample_id string, model_id string, mark double"
 
@@ -35,5 +35,16 @@ def test_pairs_match_plain_version(spark, blocks):
     assert got == want
 
 
+def test_each_test_has_blocks_of_its_own_size(spark):
+    sizes = {"wide": (40, 3), "long": (2, 90), "small": (4, 5), "one model": (1, 50)}
+    marks = [(t, "n", f"q{q}", f"m{m}", 1.0) for t, (models, questions) in sizes.items() for m in range(models) for q in range(questions)]
+    groups = {}
+    for r in answers_in_blocks(spark.createDataFrame(marks, SCHEMA), 10, 30).collect():
+        groups.setdefault(r.benchmark, {}).setdefault((r.low, r.high, r.part), []).append(r.model_id)
+    assert {t: len({part for _, _, part in g}) for t, g in groups.items()} == {"wide": 1, "long": 3, "small": 1}
+    assert {t: len({high for _, high, _ in g}) for t, g in groups.items()} == {"wide": 4, "long": 1, "small": 1}
+    assert all(len(set(models)) == len(models) for g in groups.values() for models in g.values())  # a row a model, not one a mark
+
+
 def test_no_marks(spark):
     assert compare_models(question_wins(spark.createDataFrame([], SCHEMA))).count() == 0
