@@ -91,6 +91,19 @@ def expected_marks(answers: DataFrame, abilities: np.ndarray, cells: int = 1 <<
     return sums.groupBy("number").agg((F.sum("total") / F.sum("questions")).alias("fair_accuracy"))
 
 
+def answers_by_question(marks: DataFrame, takers: DataFrame) -> DataFrame:
+    """Per question, who answered it and with what mark, beside the range of numbers of the test's takers.
+
+    The questions of a test lie together in as few files as its size allows. So each taker's sums come from few tasks, and
+    a step of the fit moves little more than one row a taker.
+    """
+    tests = takers.groupBy(*TEST).agg(F.min("number").alias("first"), F.count("*").alias("size"))
+    answered = marks.join(takers.select(*TEST, "model_id", "number"), [*TEST, "model_id"]).groupBy(*TEST, "sample_id").agg(F.collect_list(F.struct("number", "mark")).alias("a"))
+    parts = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return written(answered.join(tests, TEST).repartitionByRange(parts, "first", "sample_id").select(
+        "first", "size", F.col("a.number").alias("takers"), F.col("a.mark").alias("marks")), "answers")
+
+
 def fair_accuracy(marks: DataFrame) -> DataFrame:
     """Per test and model: questions answered, mean mark on them, and the mean mark expected on all questions of the test.
 
@@ -99,8 +112,6 @@ def fair_accuracy(marks: DataFrame) -> DataFrame:
     takers = marks.groupBy(*TEST, "model_id").agg(F.count("*").alias("questions"), F.avg("mark").alias("accuracy"))
     takers = written(with_ranks(takers.withColumn("taker", F.struct(*TEST, "model_id")), [], "taker").select(
         *TEST, "model_id", "questions", "accuracy", F.col("rows_below").alias("number")), "test-takers")
-    tests = takers.groupBy(*TEST).agg(F.min("number").alias("first"), F.count("*").alias("size"))
-    answered = marks.join(takers.select(*TEST, "model_id", "number"), [*TEST, "model_id"]).groupBy(*TEST, "sample_id").agg(F.collect_list(F.struct("number", "mark")).alias("a"))
-    answers = written(answered.join(tests, TEST).select("first", "size", F.col("a.number").alias("takers"), F.col("a.mark").alias("marks")), "answers")
+    answers = answers_by_question(marks, takers)
     abilities = least_cost(lambda a: slopes(answers, a), takers.count())
     return takers.join(expected_marks(answers, abilities), "number").select(*TEST, "model_id", "questions", "accuracy", "fair_accuracy")

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from scorelake.operators.abilities import fair_accuracy
+from scorelake.operators.abilities import answers_by_question, fair_accuracy
 
 SCHEMA = "benchmark string, name_join_id string, sample_id string, model_id string, mark double"
 
@@ -45,5 +46,15 @@ def test_matches_the_plain_optimum(spark):
     assert got["easy and hard", "easy only"].accuracy == 1.0 > got["easy and hard", "easy only"].fair_accuracy
 
 
+def test_questions_of_a_test_lie_together(spark):
+    tests, questions = 12, 40
+    marks = spark.createDataFrame([(f"t{t}", "n", f"q{q}", "m", 1.0) for t in range(tests) for q in range(questions)], SCHEMA)
+    takers = spark.createDataFrame([(f"t{t}", "n", "m", t) for t in range(tests)], "benchmark string, name_join_id string, model_id string, number long")
+    answers = answers_by_question(marks, takers).select("first", F.input_file_name().alias("file"))
+    assert answers.count() == tests * questions
+    files = answers.select("file").distinct().count()
+    assert 1 < files and answers.distinct().count() < tests + files
+
+
 def test_no_marks(spark):
     assert fair_accuracy(spark.createDataFrame([], SCHEMA)).count() == 0
