@@ -81,3 +81,24 @@ def test_export_reads_back_to_the_same_tables(spark, small):
     assert bad.count() == 0
     totals = report.agg(F.sum("sample_rows"), F.sum("sample_rows_read")).first()
     assert totals[0] == totals[1] > 0
+
+
+def test_trees_are_listed_on_executors_and_files_read_to_the_byte(spark, tmp_path):
+    """Made-up files with all kinds of line ends, one longer than a piece, hidden ones, and one beside the folders."""
+    root = tmp_path / "tree"
+    (root / "a" / "b").mkdir(parents=True)
+    (root / "_temporary").mkdir()
+    (root / "top.jsonl").write_bytes(b"\xef\xbb\xbf1\n\n2\r\n3\r4")
+    (root / "a" / "b" / "long.jsonl").write_bytes(b"".join(b"%07d %s\n" % (i, b"x" * 500) for i in range(20_000)))
+    (root / "a" / "empty.jsonl").write_bytes(b"")
+    (root / "a" / ".hidden.jsonl").write_bytes(b"no\n")
+    (root / "_temporary" / "part.jsonl").write_bytes(b"no\n")
+    _, samples = DS.read_datastore(spark, str(root))
+    found = {}
+    for r in samples.orderBy("line_id").collect():
+        assert r["file_path"].startswith(str(root)) and r["landed_at"] is not None
+        found.setdefault(os.path.basename(r["file_path"]), []).append(r["line"])
+    assert found.pop("top.jsonl") == ["1", "", "2", "3", "4"]
+    assert [int(line[:7]) for line in found.pop("long.jsonl")] == list(range(20_000))
+    assert not found
+    assert not any(f.endswith(".jsonl") for f in samples.inputFiles())
